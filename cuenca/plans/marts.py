@@ -23,7 +23,7 @@ def fct_produccion(stg: DataFrame) -> DataFrame:
     month's total and rank within the month."""
     df = flag_reliable_periods(stg)
     df = df.withColumn("produccion_id", surrogate_key(df, ["periodo", "provincia"]))
-    df = share_and_rank(df, "produccion_promedio_dia_m3", ["periodo"], tie_break=["provincia"])
+    df = share_and_rank(df, "produccion_promedio_dia_m3", ["periodo"], tie_break=["provincia", "anio", "mes"])
     return df.select(
         "produccion_id", "periodo", "anio", "mes", "provincia", "produccion_promedio_dia_m3",
         "es_ultimo_periodo_confiable", "es_periodo_confiable", "participacion_pct",

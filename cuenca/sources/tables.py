@@ -33,6 +33,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in columns])
 
 
+def stream_source(spark: SparkSession, base: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter to stream raw table ``name`` from: the
+    table's own folder, or the base folder filtered to the table's file."""
+    path = table_path(base, name)
+    fs, hpath = publish._hadoop_path(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, None
+    return base.rstrip("/"), f"{name}.parquet"
+
+
 class RawTables:
     """The raw tables under one base folder, read lazily by name."""
 
