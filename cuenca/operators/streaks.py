@@ -13,7 +13,8 @@ holds a large share of all rows is never sorted in a single task:
    previous value in effect at its end) is tiny; a window over it, keyed by
    series and ordered by chunk, stitches the chunks together.
 3. The summary is joined back on (series, chunk), the same keys the first
-   window was partitioned by, so the large side is not shuffled again.
+   window was partitioned by; the summary is small enough to broadcast, and
+   the large side's shuffle is reused rather than repeated.
 """
 
 from __future__ import annotations
@@ -39,11 +40,16 @@ def streak_variation(df: DataFrame, order: Sequence[str], value: str, by: Sequen
     """
     if chunk is None:
         chunk = F.to_date(F.col(order[0]))
-    series = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
-    d = df.withColumns({_SERIES: series, _CHUNK: chunk})
+    # Other columns ride along in a struct.  Without them both branches below
+    # (chunk summary and row output) read the same columns, so Spark shuffles
+    # and sorts the rows once and reuses that exchange for the second branch.
+    rest = [c for c in df.columns if c not in set(by) | set(order) | {value}]
+    key = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
+    carried = [F.struct(*[F.col(c) for c in rest]).alias(_SERIES)] if rest else []
+    d = df.select(key.alias("_key"), chunk.alias(_CHUNK), *order, value, *carried)
 
     v = F.col(value)
-    local = Window.partitionBy(_SERIES, _CHUNK).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    local = Window.partitionBy("_key", _CHUNK).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumns({"_rn": F.row_number().over(local), "_prev": F.lag(v).over(local)})
     d = d.withColumn("_chg", (F.col("_rn") > 1) & ~v.eqNullSafe(F.col("_prev")))
@@ -52,13 +58,13 @@ def streak_variation(df: DataFrame, order: Sequence[str], value: str, by: Sequen
         "_lp": F.last(F.when(F.col("_chg"), F.col("_prev")), ignorenulls=True).over(running),
     })
 
-    summary = d.groupBy(_SERIES, _CHUNK).agg(
+    summary = d.groupBy("_key", _CHUNK).agg(
         F.min_by(v, F.col("_rn")).alias("_first"),
         F.max_by(v, F.col("_rn")).alias("_last"),
         F.max("_ls").alias("_n"),
         F.max_by(F.col("_lp"), F.col("_rn")).alias("_last_prev"),
     )
-    across = Window.partitionBy(_SERIES).orderBy(_CHUNK)
+    across = Window.partitionBy("_key").orderBy(_CHUNK)
     before = across.rowsBetween(Window.unboundedPreceding, -1)
     s = summary.withColumns({
         "_crn": F.row_number().over(across),
@@ -73,16 +79,17 @@ def streak_variation(df: DataFrame, order: Sequence[str], value: str, by: Sequen
         "_offset": F.coalesce(F.sum("_inc").over(before), F.lit(0)),
         "_carried": F.last("_decided", ignorenulls=True).over(before),
     })
-    s = s.select(_SERIES, _CHUNK, "_offset", "_starts",
+    s = s.select("_key", _CHUNK, "_offset", "_starts",
                  F.when(F.col("_starts"), F.col("_prev_last")).otherwise(F.col("_carried"))
                  .alias("_first_prev"))
 
-    out = d.join(s, [_SERIES, _CHUNK])
+    out = d.join(s, ["_key", _CHUNK])
     prev = F.when(F.col("_ls") > 0, F.col("_lp")).otherwise(F.col("_first_prev"))
     out = out.withColumns({
         streak: (F.lit(1) + F.col("_offset") + F.col("_starts").cast("long") + F.col("_ls")).cast("bigint"),
         previous: prev,
     })
     out = out.withColumn(change, F.try_divide(v - F.col(previous), F.col(previous)))
-    return out.drop(_SERIES, _CHUNK, "_rn", "_prev", "_chg", "_ls", "_lp", "_offset", "_starts",
-                    "_first_prev")
+    unpacked = ([F.col(f"_key.{c}").alias(c) for c in by]
+                + [F.col(f"{_SERIES}.{c}").alias(c) for c in rest])
+    return out.select(*unpacked, *order, value, streak, previous, change)
