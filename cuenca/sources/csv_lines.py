@@ -17,6 +17,12 @@ names every declared column and every value parses as its declared type.
 Per-file verdicts are grouped aggregates (combined map-side), and records
 are filtered by a semi-join against the accepted files, so no file is ever
 gathered into one task.
+
+The per-file tables (headers, accepted files) are themselves aggregates, so
+adaptive execution knows their exact size when it plans the joins: below
+the broadcast threshold it broadcasts them, above it keeps a shuffle join
+and splits the partitions of oversized files.  Counting them up front
+would cost a full extra pass over the lines.
 """
 
 from __future__ import annotations
@@ -28,7 +34,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cuenca.functions.expressions import DECIMAL_NUMBER
-from cuenca.operators.joins import broadcast_if_small
 
 # One CSV field: quoted (doubled quotes inside), bare (not starting with a
 # quote, no comma), or empty.  Possessive quantifiers keep matching linear.
@@ -95,7 +100,7 @@ class ParsedFeed:
 
     def accepted_records(self) -> DataFrame:
         ok = self.files.where(F.col("accepted")).select("archivo")
-        return self.records.join(broadcast_if_small(ok), "archivo", "left_semi")
+        return self.records.join(ok, "archivo", "left_semi")
 
 
 def landed_lines(lines: DataFrame, feed: str | None = None) -> DataFrame:
@@ -131,7 +136,7 @@ def parse_landed(lines: DataFrame, feed: str | None, columns: list[tuple[str, T.
     headers = headers.withColumn(
         "_missing", F.filter(declared, lambda n: ~F.array_contains(F.col("cabecera"), n)))
 
-    data = (cleaned.join(broadcast_if_small(headers.drop("feed", "descargado")), "archivo")
+    data = (cleaned.join(headers.drop("feed", "descargado"), "archivo")
             .where(F.col("nro_linea") > F.col("nro_cabecera")))
     well_formed = is_well_formed(F.col("texto"))
     data = data.withColumn("_wf", well_formed)
@@ -192,7 +197,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     Records whose field count differs from the header are ignored."""
     cleaned = landed_lines(lines)
     headers = file_headers(cleaned)
-    data = (cleaned.join(broadcast_if_small(headers.select("archivo", "nro_cabecera", "cabecera")), "archivo")
+    data = (cleaned.join(headers.select("archivo", "nro_cabecera", "cabecera"), "archivo")
             .where(F.col("nro_linea") > F.col("nro_cabecera")))
     data = data.where(is_well_formed(F.col("texto")))
     data = data.withColumn("_fields", split_fields(F.col("texto"))).where(
