@@ -28,15 +28,17 @@ class Sequences:
 
     def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Start and hash of every run of ``length`` units inside one text."""
-        n = len(self.hashes)
-        if n < length:
-            return np.empty(0, np.int64), np.empty(0, np.uint64)
-        room = np.repeat(self.starts[1:], self.counts) - np.arange(n)
+        room = np.repeat(self.starts[1:], self.counts) - np.arange(len(self.hashes))
         at = np.flatnonzero(room >= length)
+        return at, self.spans(at, at + length)
+
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash of the units from each start to before its end."""
+        n = len(self.hashes)
         powers = np.cumprod(np.full(n, BASE, np.uint64))
+        back = np.cumprod(np.full(n + 1, INVERSE, np.uint64))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * powers)])
-        back = np.cumprod(np.full(n, INVERSE, np.uint64))
-        return at, mixed((sums[at + length] - sums[at]) * back[at])
+        return mixed((sums[ends] - sums[starts]) * back[starts])
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
