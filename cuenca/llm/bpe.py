@@ -15,15 +15,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cuenca.llm.storage import documents
 
 # The split pattern that belongs to the vocabulary; matches are encoded one by one.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BATCH_CHARS = 1 << 20
+SPLIT = regex.compile(PATTERN)
+BATCH_CHARS = 2 << 20
 
 
 def default_ranks() -> str:
@@ -54,19 +56,18 @@ def merge_of(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
 
 
 def build_tokenizer(tokens: list[bytes]) -> Tokenizer:
+    """A tokenizer that merges by rank, for one match of the pattern at a time."""
     shown = byte_characters()
     text = lambda token: "".join(shown[b] for b in token)
     ranks = {token: i for i, token in enumerate(tokens)}
     merges = [tuple(map(text, merge_of(token, ranks))) for token in tokens if len(token) > 1]
     tokenizer = Tokenizer(models.BPE(vocab={text(t): i for t, i in ranks.items()}, merges=merges))
-    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
-        pre_tokenizers.Split(Regex(PATTERN), "isolated"),
-        pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     return tokenizer
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive texts of about BATCH_CHARS together, since encodings take many times the text's size."""
+    """Consecutive texts of about BATCH_CHARS together, since their parts take many times the space."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(texts):
@@ -76,6 +77,28 @@ def _slices(texts: pa.Array) -> Iterator[pa.Array]:
         start = stop
 
 
+def encode_batch(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of each text, then all ids and the character positions in their texts where they end.
+
+    Matches of the pattern don't influence each other, so each distinct one is encoded once.
+    """
+    found = [SPLIT.findall(text) for text in texts.to_pylist()]
+    matches = pa.array([m for text in found for m in text], pa.string()).dictionary_encode()
+    distinct = tokenizer.encode_batch(matches.dictionary.to_pylist(), add_special_tokens=False)
+    n_tokens = np.array([len(e) for e in distinct], np.int64)
+    ids = np.array([i for e in distinct for i in e.ids], "<u4")
+    ends = np.array([end for e in distinct for _, end in e.offsets], np.int64)
+
+    code = matches.indices.to_numpy()
+    counts = n_tokens[code]
+    first = np.concatenate([[0], np.cumsum(counts)])
+    source = np.arange(first[-1]) + np.repeat((np.cumsum(n_tokens) - n_tokens)[code] - first[:-1], counts)
+    bounds = np.concatenate([[0], np.cumsum([len(m) for m in found])]).astype(int)
+    starts = np.concatenate([[0], np.cumsum(pc.utf8_length(matches.dictionary).to_numpy(zero_copy_only=False)[code])])
+    within = starts[:-1] - np.repeat(starts[bounds[:-1]], np.diff(bounds))
+    return np.diff(first[bounds]), ids[source], ends[source] + np.repeat(within, counts)
+
+
 def encode_texts(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id",
                  text_col: str = "text", offsets: bool = False) -> DataFrame:
     """One row per row of ``docs``: id, n_tokens and token_ids.
@@ -96,11 +119,12 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None, id_col: str = "
         for batch in batches:
             lengths, columns = [], {name: [] for name in packed}
             for texts in _slices(pc.fill_null(batch.column(1), "")):
-                for found in own.encode_batch(texts.to_pylist(), add_special_tokens=False):
-                    lengths.append(len(found))
-                    columns["token_ids"].append(np.array(found.ids, "<u4").tobytes())
-                    if offsets:
-                        columns["token_ends"].append(np.array([end for _, end in found.offsets], "<u4").tobytes())
+                counts, *values = encode_batch(texts, own)
+                edges = np.concatenate([[0], np.cumsum(counts)])
+                lengths.extend(counts)
+                for name, column in zip(packed, values):
+                    column = column.astype("<u4")
+                    columns[name].extend(column[a:b].tobytes() for a, b in zip(edges, edges[1:]))
             yield pa.record_batch({"id": batch.column(0), "n_tokens": pa.array(lengths, pa.int64()),
                                    **{name: pa.array(values, pa.binary()) for name, values in columns.items()}})
 
