@@ -25,7 +25,7 @@ from cuenca.llm.storage import documents
 # The split pattern that belongs to the vocabulary; matches are encoded one by one.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(PATTERN)
-BATCH_CHARS = 2 << 20
+BATCH_CHARS = 1 << 20
 
 
 def default_ranks() -> str:
@@ -117,16 +117,15 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None, id_col: str = "
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         own = Tokenizer.from_str(tokenizer)
         for batch in batches:
-            lengths, columns = [], {name: [] for name in packed}
-            for texts in _slices(pc.fill_null(batch.column(1), "")):
+            given, done = pc.fill_null(batch.column(1), ""), 0
+            for texts in _slices(given):
                 counts, *values = encode_batch(texts, own)
                 edges = np.concatenate([[0], np.cumsum(counts)])
-                lengths.extend(counts)
-                for name, column in zip(packed, values):
-                    column = column.astype("<u4")
-                    columns[name].extend(column[a:b].tobytes() for a, b in zip(edges, edges[1:]))
-            yield pa.record_batch({"id": batch.column(0), "n_tokens": pa.array(lengths, pa.int64()),
-                                   **{name: pa.array(values, pa.binary()) for name, values in columns.items()}})
+                columns = {name: pa.array([column[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
+                           for name, column in zip(packed, (v.astype("<u4") for v in values))}
+                yield pa.record_batch({"id": batch.column(0).slice(done, len(texts)),
+                                       "n_tokens": pa.array(counts, pa.int64()), **columns})
+                done += len(texts)
 
     taken = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = "id long, n_tokens long" + "".join(f", {name} binary" for name in packed)

@@ -128,11 +128,12 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: fl
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
     """The rows of ``docs`` with all of their columns, each as often as :func:`mix_sources` takes it.
 
-    Documents without words, which weigh nothing in the mix, stay once.
+    Documents without words, which weigh nothing in the mix, stay once; rows that
+    share an id are all taken as often as the one taken most.
     """
     mix = mix_sources(docs, id_col=id_col, **settings)
     copies = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
-    copies = staged(mix.select(id_col, copies.alias("_copies")).where("_copies > 0"))
+    copies = staged(mix.groupBy(id_col).agg(F.max(copies).alias("_copies")).where("_copies > 0"))
     return (docs.join(copies, id_col).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*docs.columns))
 

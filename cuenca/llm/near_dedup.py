@@ -200,7 +200,10 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those that a similar document with a smaller id stands for."""
+    """The rows of ``docs`` without those that a similar document with a smaller id stands for.
+
+    Rows that share an id stay or go together.
+    """
     gone = staged(link_similar(docs, id_col=id_col, text_col=text_col).where("not kept").select(id_col))
     return docs.join(gone, id_col, "left_anti").select(*docs.columns)
 

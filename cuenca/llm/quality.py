@@ -100,7 +100,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that :func:`score_quality` keeps, with all of their columns."""
+    """The rows of ``docs`` that :func:`score_quality` keeps, with all of their columns.
+
+    Rows that share an id stay or go together.
+    """
     junk = staged(score_quality(docs, labels, id_col).where("not kept").select(id_col))
     return docs.join(junk, id_col, "left_anti").select(*docs.columns)
 
