@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuenca.llm.storage import documents, staged
+from cuenca.operators.joins import broadcast_if_small
 
 PREFIX_CHARS = 64
 FILTER_BITS = 1 << 22  # sent to every task as 64-bit words: under 2 MB
@@ -53,7 +54,7 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     .where("_n > 1"))
     keep = F.coalesce("_keep", "_row")
     carried = [c for c in rows.columns if c not in ("_row", "_text_key")]
-    return rows.join(groups, "_text_key", "left").select(
+    return rows.join(broadcast_if_small(groups), "_text_key", "left").select(
         F.col("_row.id").alias(id_col), keep["id"].alias("keep_id"),
         F.coalesce("_n", F.lit(1)).cast("long").alias("group_size"),
         (keep["n"] == F.col("_row.n")).alias("kept"), *carried)

@@ -20,8 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuenca.llm.storage import documents, staged
+from cuenca.operators.joins import broadcast_if_small
 
 GROUP_ROWS = 8192
+MOST_SENT = 1_000_000  # ids and numbers sent to every task, 16 bytes each; more are joined by a shuffle
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -134,7 +136,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **settings) -> Data
     mix = mix_sources(docs, id_col=id_col, **settings)
     copies = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
     copies = staged(mix.groupBy(id_col).agg(F.max(copies).alias("_copies")).where("_copies > 0"))
-    return (docs.join(copies, id_col).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return (docs.join(broadcast_if_small(copies, MOST_SENT), id_col).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*docs.columns))
 
 
