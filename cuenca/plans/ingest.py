@@ -90,8 +90,8 @@ def load_feed(lines: DataFrame, feed: str, raw_base: str) -> FeedLoad:
 
     Rejected files are reported (name and reason).  The backfill feed is
     written once: a rerun after success changes nothing, a rerun after a
-    stop redoes the unfinished write.  With no accepted file the previous
-    raw table stays as it is.
+    stop redoes the unfinished write.  With no accepted file nothing is
+    written: the previous raw table stays, and a backfill can still happen.
     """
     table, columns = FEEDS[feed]
     parsed = parse_feed(lines, feed)
@@ -102,15 +102,15 @@ def load_feed(lines: DataFrame, feed: str, raw_base: str) -> FeedLoad:
         for name, reason in rejected:
             log.warning("rejected %s file %s: %s", feed, name, reason)
         target = table_path(raw_base, table)
+        accepted = files.where(F.col("accepted"))
+        if accepted.isEmpty():
+            return FeedLoad(feed, table, None, rejected)
         if feed == BACKFILL_FEED:
             rows = parsed.accepted_records().select(*[c for c, _ in columns])
             done = publish.publish(rows, target, once=True)
         else:
-            accepted = files.where(F.col("accepted"))
-            if accepted.isEmpty():
-                return FeedLoad(feed, table, None, rejected)
-            newest = accepted.agg(F.max("descargado")).scalar()
-            rows = (parsed.accepted_records().where(F.col("descargado") == newest)
+            newest = accepted.agg(F.max(F.struct("descargado", "archivo"))).first()[0]
+            rows = (parsed.accepted_records().where(F.col("archivo") == newest.archivo)
                     .select(*[c for c, _ in columns]))
             done = publish.publish(rows, target)
         log.info("loaded %s into %s: %s rows (version %s)", feed, table, done.rows, done.version)

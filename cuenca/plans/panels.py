@@ -25,7 +25,7 @@ def trusted_reports(raw_hist: DataFrame, first: int = FIRST_YEAR, last: int = LA
 
 
 def _monthly_rows(raw_hist: DataFrame) -> DataFrame:
-    return trusted_reports(raw_hist).where(F.col("mes").between(1, 12))
+    return trusted_reports(raw_hist).where(F.col("mes").isNotNull())
 
 
 def monthly_price_by_province(raw_hist: DataFrame) -> DataFrame:
@@ -101,7 +101,8 @@ def variacion_racha_surtidor(raw_hist: DataFrame) -> DataFrame:
     kept = trusted_reports(raw_hist).where(
         F.col("precio").isNotNull() & F.col("fecha_vigencia").isNotNull()
     ).select(*SERIES, "fecha_vigencia", "precio")
-    df = streak_variation(kept, ["fecha_vigencia", "precio"], "precio", by=SERIES)
+    df = streak_variation(kept, ["fecha_vigencia", "precio"], "precio", by=SERIES,
+                          chunk=F.year("fecha_vigencia"))
     return df.select(*SERIES, "fecha_vigencia", "precio", "racha_id", "precio_anterior", "variacion")
 
 

@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cuenca.operators.quality import test_results
-from cuenca.plans import marts, staging
+from cuenca.plans import dims, marts, staging
 from cuenca.plans.ingest import BACKFILL_FEED, DAILY_FEEDS, load_feed
 from cuenca.session import checkpoint_root
 from cuenca.sources import publish
@@ -58,33 +59,59 @@ def _publish_and_read(df: DataFrame, root: str, report: list, layer: str, name:
     return publish.read_published(df.sparkSession, root)
 
 
+# Each fact table with its builder and the staged or fact tables that it is built from, in order.
+MARTS = [
+    ("fct_produccion", marts.fct_produccion, ["stg_produccion"]),
+    ("fct_produccion_empresa", marts.fct_produccion_empresa, ["stg_produccion_empresa"]),
+    ("fct_precios_surtidor", marts.fct_precios_surtidor, ["stg_precios_surtidor"]),
+    ("fct_brent_actual", marts.fct_brent_actual, ["stg_brent"]),
+    ("fct_brent_mensual", marts.fct_brent_mensual, ["stg_brent"]),
+    ("fct_nafta_mensual", marts.fct_nafta_mensual, ["stg_precios_historicos"]),
+    ("fct_comparativa_mensual", marts.fct_comparativa_mensual,
+     ["fct_produccion", "fct_brent_mensual", "fct_nafta_mensual"]),
+    ("fct_indices_comparativos", marts.fct_indices_comparativos, ["fct_comparativa_mensual"]),
+    ("fct_indices_nafta_brent", marts.fct_indices_nafta_brent, ["fct_nafta_mensual", "fct_brent_mensual"]),
+    ("fct_posicion_historica", marts.fct_posicion_historica, ["fct_comparativa_mensual"]),
+]
+KEYED = {"fct_produccion": "produccion_id", "fct_produccion_empresa": "produccion_empresa_id",
+         "fct_precios_surtidor": "precio_id"}
+STAGING = [
+    ("stg_produccion", staging.stg_produccion, "produccion_petroleo"),
+    ("stg_produccion_empresa", staging.stg_produccion_empresa, "produccion_petroleo_empresa"),
+    ("stg_brent", staging.stg_brent, "precio_brent"),
+    ("stg_precios_surtidor", staging.stg_precios_surtidor, "precios_surtidor"),
+    ("stg_precios_historicos", staging.stg_precios_historicos, "precios_historicos_raw"),
+]
+DIMENSIONS = [
+    ("dim_tipo_horario", dims.dim_tipo_horario), ("dim_bandera", dims.dim_bandera),
+    ("dim_tipo_combustible", dims.dim_tipo_combustible),
+]
+
+
 def refresh_marts(spark: SparkSession, raw_base: str, marts_base: str, report: list) -> dict[str, DataFrame]:
+    """Publish every fact table and dimension whose inputs exist, and register
+    the staged tables as temporary views under their names; report the rest."""
     raw = RawTables(spark, raw_base)
-    stg_prod = staging.stg_produccion(raw("produccion_petroleo"))
-    stg_emp = staging.stg_produccion_empresa(raw("produccion_petroleo_empresa"))
-    stg_brent = staging.stg_brent(raw("precio_brent"))
-    stg_prices = staging.stg_precios_surtidor(raw("precios_surtidor"))
-    stg_hist = staging.stg_precios_historicos(raw("precios_historicos_raw"))
-
-    def put(name: str, df: DataFrame) -> DataFrame:
-        return _publish_and_read(df, table_path(marts_base, name), report, "marts", name)
-
-    out = {}
-    out["fct_produccion"] = put("fct_produccion", marts.fct_produccion(stg_prod))
-    out["fct_produccion_empresa"] = put("fct_produccion_empresa", marts.fct_produccion_empresa(stg_emp))
-    out["fct_precios_surtidor"] = put("fct_precios_surtidor", marts.fct_precios_surtidor(stg_prices))
-    out["fct_brent_actual"] = put("fct_brent_actual", marts.fct_brent_actual(stg_brent))
-    out["fct_brent_mensual"] = put("fct_brent_mensual", marts.fct_brent_mensual(stg_brent))
-    out["fct_nafta_mensual"] = put("fct_nafta_mensual", marts.fct_nafta_mensual(stg_hist))
-    out["fct_comparativa_mensual"] = put("fct_comparativa_mensual", marts.fct_comparativa_mensual(
-        out["fct_produccion"], out["fct_brent_mensual"], out["fct_nafta_mensual"]))
-    out["fct_indices_comparativos"] = put(
-        "fct_indices_comparativos", marts.fct_indices_comparativos(out["fct_comparativa_mensual"]))
-    out["fct_indices_nafta_brent"] = put("fct_indices_nafta_brent", marts.fct_indices_nafta_brent(
-        out["fct_nafta_mensual"], out["fct_brent_mensual"]))
-    out["fct_posicion_historica"] = put(
-        "fct_posicion_historica", marts.fct_posicion_historica(out["fct_comparativa_mensual"]))
-    return out
+    there = lambda name: publish.is_published(spark, table_path(raw_base, name))
+    tables = {}
+    for name, build, source in STAGING:
+        if there(source):
+            tables[name] = build(raw(source))
+            tables[name].createOrReplaceTempView(name)
+    if there("precios_historicos_raw"):
+        outliers = staging.history_year_outliers(raw("precios_historicos_raw")).count()
+        report.append(("staging", "stg_precios_historicos", None, outliers, "rows rejected for their year"))
+    for name, build, inputs in MARTS:
+        missing = [i for i in inputs if i not in tables]
+        if missing:
+            report.append(("marts", name, None, None, f"not built: {', '.join(missing)} missing"))
+        else:
+            tables[name] = _publish_and_read(build(*[tables[i] for i in inputs]), table_path(marts_base, name),
+                                             report, "marts", name)
+    if there("precios_surtidor"):
+        for name, build in DIMENSIONS:
+            _publish_and_read(build(raw("precios_surtidor")), table_path(marts_base, name), report, "dims", name)
+    return tables
 
 
 def run_refresh(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFrame:
@@ -99,14 +126,13 @@ def run_refresh(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFr
             detail = "written" if load.published.written else "kept: loaded once before"
             report.append(("raw", load.table, load.published.version, load.published.rows, detail))
         elif not publish.is_published(spark, table_path(raw_base, load.table)):
-            raise RuntimeError(f"feed {feed} has no accepted download and no previous raw table")
+            report.append(("raw", load.table, None, None, f"missing: feed {feed} has no accepted download yet"))
 
     facts = refresh_marts(spark, raw_base, marts_base, report)
-    tests = (test_results(facts["fct_produccion"], "produccion_id", "fct_produccion")
-             .unionByName(test_results(facts["fct_produccion_empresa"], "produccion_empresa_id",
-                                       "fct_produccion_empresa"))
-             .unionByName(test_results(facts["fct_precios_surtidor"], "precio_id", "fct_precios_surtidor")))
-    tests = _publish_and_read(tests, table_path(f"{warehouse}/tests", "data_test_summary"),
+    tested = [test_results(facts[name], key, name) for name, key in KEYED.items() if name in facts]
+    if not tested:
+        return spark.createDataFrame(report, REPORT_SCHEMA)
+    tests = _publish_and_read(reduce(DataFrame.unionByName, tested), table_path(f"{warehouse}/tests", "data_test_summary"),
                               report, "tests", "data_test_summary")
     for row in tests.where(~F.col("aprobada")).collect():
         log.warning("data test %s %s on %s: %s failures", row["prueba"], row["columna"],

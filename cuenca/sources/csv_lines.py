@@ -14,15 +14,9 @@ doubled quote stands for one quote; an empty field is NULL.
 A file is *well formed* when every record has as many fields as its header
 and no unterminated quote; it is *accepted* when, in addition, its header
 names every declared column and every value parses as its declared type.
-Per-file verdicts are grouped aggregates (combined map-side), and records
-are filtered by a semi-join against the accepted files, so no file is ever
-gathered into one task.
-
-The per-file tables (headers, accepted files) are themselves aggregates, so
-adaptive execution knows their exact size when it plans the joins: below
-the broadcast threshold it broadcasts them, above it keeps a shuffle join
-and splits the partitions of oversized files.  Counting them up front
-would cost a full extra pass over the lines.
+Per-file verdicts are grouped aggregates (combined map-side).  Lines meet their
+file's header and verdict in joins whose key also holds a slice of the line
+number, so a large file is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -44,8 +38,8 @@ RECORD = f"^{FIELD}(?:,{FIELD})*+$"
 # Each field and the comma after it, anchored at the end of the previous
 # match, so a comma inside a quoted field is never taken as a separator.
 FIELD_AND_COMMA = f"\\G({FIELD}),"
-# Marks field boundaries after the rewrite; lines containing it are malformed.
-BOUNDARY = "\u0001"
+# A file's lines are spread over this many join keys, so that a large one is parsed by many tasks.
+FILE_SLICES = 32
 BYTE_ORDER_MARK = "\ufeff"
 
 BIGINT_TEXT = r"^-?[0-9]+$"
@@ -59,13 +53,13 @@ def clean_line(c: Column) -> Column:
 
 
 def is_well_formed(text: Column) -> Column:
-    return text.rlike(RECORD) & ~text.contains(BOUNDARY)
+    return text.rlike(RECORD)
 
 
 def split_fields(text: Column) -> Column:
     """Array of the line's fields: quotes removed, doubled quotes undone,
     empty fields NULL.  Only meaningful for well-formed lines."""
-    parts = F.split(F.regexp_replace(text, F.lit(FIELD_AND_COMMA), F.lit("$1" + BOUNDARY)), BOUNDARY, -1)
+    parts = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(FIELD_AND_COMMA), F.lit(1))
 
     def unquote(f: Column) -> Column:
         inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
@@ -100,7 +94,14 @@ class ParsedFeed:
 
     def accepted_records(self) -> DataFrame:
         ok = self.files.where(F.col("accepted")).select("archivo")
-        return self.records.join(ok, "archivo", "left_semi")
+        return join_by_file(self.records, ok, "left_semi")
+
+
+def join_by_file(lines: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
+    """Join lines to the one row of their file, with the lines of a file in FILE_SLICES partitions."""
+    sliced = lines.withColumn("_slice", F.pmod("nro_linea", F.lit(FILE_SLICES)))
+    copies = files.withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(FILE_SLICES - 1).cast("long"))))
+    return sliced.join(copies, ["archivo", "_slice"], how).drop("_slice")
 
 
 def landed_lines(lines: DataFrame, feed: str | None = None) -> DataFrame:
@@ -136,7 +137,7 @@ def parse_landed(lines: DataFrame, feed: str | None, columns: list[tuple[str, T.
     headers = headers.withColumn(
         "_missing", F.filter(declared, lambda n: ~F.array_contains(F.col("cabecera"), n)))
 
-    data = (cleaned.join(headers.drop("feed", "descargado"), "archivo")
+    data = (join_by_file(cleaned, headers.drop("feed", "descargado"))
             .where(F.col("nro_linea") > F.col("nro_cabecera")))
     well_formed = is_well_formed(F.col("texto"))
     data = data.withColumn("_wf", well_formed)
@@ -197,7 +198,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     Records whose field count differs from the header are ignored."""
     cleaned = landed_lines(lines)
     headers = file_headers(cleaned)
-    data = (cleaned.join(headers.select("archivo", "nro_cabecera", "cabecera"), "archivo")
+    data = (join_by_file(cleaned, headers.select("archivo", "nro_cabecera", "cabecera"))
             .where(F.col("nro_linea") > F.col("nro_cabecera")))
     data = data.where(is_well_formed(F.col("texto")))
     data = data.withColumn("_fields", split_fields(F.col("texto"))).where(

@@ -7,8 +7,9 @@ idempotence):
 
 1. stores its lines in a landing table (``landing/batch=<id>``);
 2. merges per-file line statistics into a small manifest (one row per file:
-   download time, number of lines, highest line number, emitted or not);
-3. emits the files that are complete and not yet emitted: a file is
+   download time, number of lines, highest line number, lines emitted and the
+   batch that emitted them);
+3. emits the files that are complete and hold lines not yet emitted: a file is
    complete when its lines 1..n have all landed and it is *closed*, either
    because a newer download of the feed has landed or because the caller
    asked for a final flush (catch-up run over data that has fully landed);
@@ -16,6 +17,9 @@ idempotence):
    ``out/batch=<id>`` and the rejected files with their reason to
    ``rejects/batch=<id>``, and publishes the new manifest.
 
+When more lines of an emitted file land, it is parsed again as a whole, and
+readers see only the result of the batch that the manifest names last.
+
 Every write is a committed version (see :mod:`cuenca.sources.publish`) keyed
 by batch id; a batch replayed after a stop writes a new version of the same
 batch, which replaces the old one for readers, so no row is lost or doubled.
@@ -40,7 +44,8 @@ FEED = "precios_surtidor"
 OUTPUT_COLUMNS = ["archivo", "descargado", "idempresa", "cuit", "empresa", "direccion", "provincia",
                   "idproducto", "idtipohorario", "precio", "fecha_vigencia", "empresabandera",
                   "latitud", "longitud", "geojson"]
-MANIFEST_SCHEMA = "archivo string, descargado timestamp_ntz, lineas long, max_linea long, emitido boolean"
+MANIFEST_SCHEMA = ("archivo string, descargado timestamp_ntz, lineas long, max_linea long, "
+                   "emitidas long, lote string")
 
 
 class IngestState:
@@ -60,7 +65,7 @@ class IngestState:
         return [i for i in ids if upto is None or i <= upto]
 
     def read(self, kind: str, schema: str | None = None, upto: str | None = None) -> DataFrame | None:
-        frames = [publish.read_published(self.spark, f"{self.root}/{kind}/batch={i}")
+        frames = [publish.read_published(self.spark, f"{self.root}/{kind}/batch={i}").withColumn("lote", F.lit(i))
                   for i in self._batches(kind, upto)]
         if not frames:
             return self.spark.createDataFrame([], schema) if schema else None
@@ -81,11 +86,18 @@ class IngestState:
     def output(self) -> DataFrame:
         empty = self.spark.createDataFrame([], struct_type(
             [("archivo", PRECIOS_SURTIDOR[0][1]), ("descargado", LINEAS_CSV[2][1])] + PRECIOS_SURTIDOR))
-        out = self.read("out")
+        out = self._current("out")
         return (out if out is not None else empty).select(*OUTPUT_COLUMNS)
 
     def rejects(self) -> DataFrame | None:
-        return self.read("rejects")
+        return self._current("rejects")
+
+    def _current(self, kind: str) -> DataFrame | None:
+        rows = self.read(kind)
+        if rows is None:
+            return None
+        last = self.manifest_before("~").select("archivo", "lote")
+        return rows.join(last, ["archivo", "lote"], "left_semi").drop("lote")
 
 
 def batch_key(batch_id: int, flush: bool = False) -> str:
@@ -101,19 +113,21 @@ def process_batch(state: IngestState, lines: DataFrame, key: str, flush: bool =
 
     stats = lines.groupBy("archivo").agg(
         F.max("descargado").alias("descargado"), F.count(F.lit(1)).alias("lineas"),
-        F.max("nro_linea").alias("max_linea"), F.lit(False).alias("emitido"))
+        F.max("nro_linea").alias("max_linea"), F.lit(0).cast("long").alias("emitidas"),
+        F.lit(None).cast("string").alias("lote"))
     merged = (state.manifest_before(key).unionByName(stats)
               .groupBy("archivo").agg(F.max("descargado").alias("descargado"),
                                       F.sum("lineas").alias("lineas"),
                                       F.max("max_linea").alias("max_linea"),
-                                      F.bool_or("emitido").alias("emitido"))).cache()
+                                      F.max("emitidas").alias("emitidas"),
+                                      F.max("lote").alias("lote"))).cache()
     newest = merged.agg(F.max("descargado")).scalar()
-    complete = F.col("lineas") == F.col("max_linea")
+    complete = F.col("lineas") >= F.col("max_linea")
     closed = F.lit(True) if flush else (F.col("descargado") < newest)
-    due = merged.where(complete & closed & ~F.col("emitido")).select("archivo")
+    due = merged.where(complete & closed & (F.col("lineas") > F.col("emitidas"))).select("archivo")
 
     if not due.isEmpty():
-        landed = state.read("landing", upto=key)
+        landed = state.read("landing", upto=key).drop("lote").dropDuplicates(["archivo", "nro_linea"])
         file_lines = landed.join(broadcast_if_small(due), "archivo", "left_semi")
         parsed = parse_landed(file_lines, FEED, PRECIOS_SURTIDOR)
         state.write("out", key, parsed.accepted_records().select(*OUTPUT_COLUMNS))
@@ -121,7 +135,8 @@ def process_batch(state: IngestState, lines: DataFrame, key: str, flush: bool =
                     .select("archivo", "descargado", "reason"))
     emitted = merged.join(due.withColumn("_due", F.lit(True)), "archivo", "left").select(
         "archivo", "descargado", "lineas", "max_linea",
-        (F.col("emitido") | F.coalesce(F.col("_due"), F.lit(False))).alias("emitido"))
+        F.when(F.col("_due"), F.col("lineas")).otherwise(F.col("emitidas")).alias("emitidas"),
+        F.when(F.col("_due"), F.lit(key)).otherwise(F.col("lote")).alias("lote"))
     state.write("manifest", key, emitted)
     merged.unpersist()
 
