@@ -1,7 +1,6 @@
 """Column expressions shared by the staging, mart and report jobs.
 
-All of them are built from Spark's own functions, so they stay inside
-whole-stage code generation; none of them is a Python UDF.
+All of them are built from Spark's own functions; none of them is a Python UDF.
 """
 
 from __future__ import annotations
@@ -10,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A word is a run of letters or digits; anything else (spaces, hyphens,
+# A word is a run of letters, their combining accents and digits; anything else (spaces, hyphens,
 # dots, slashes...) separates words and is kept as written.
-WORD_OR_GAP = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
+WORD_OR_GAP = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+"
 
 # A finite decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.  '63', '63.4', '-1.5e3'.

@@ -32,10 +32,24 @@ def fold_province(c: Column) -> Column:
     """Matching form of a province name: trimmed, upper case, accents
     removed, hyphens read as spaces, runs of spaces collapsed."""
     text = F.translate(F.upper(F.trim(c)), ACCENTED, PLAIN)
-    text = F.regexp_replace(text, "-", " ")
+    text = F.regexp_replace(F.regexp_replace(text, r"\p{M}", ""), "-", " ")
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
+# Names that the feeds use for a jurisdiction whose catalogue name starts as given.
+FEED_NAMES = {"CAPITAL FEDERAL": "CIUDAD AUTONOMA DE BUENOS AIRES", "TIERRA DEL FUEGO": "TIERRA DEL FUEGO"}
+
+
+def jurisdiction_names(catalogue: DataFrame) -> DataFrame:
+    """Every folded name of the catalogue's few dozen jurisdictions, with id and catalogue name."""
+    own = catalogue.select(fold_province(F.col("provincia")).alias("_fold"), "idprovincia", "provincia")
+    known = own
+    for name, start in FEED_NAMES.items():
+        known = known.union(own.where(F.col("_fold").startswith(start)).withColumn("_fold", F.lit(name)))
+    return (known.groupBy("_fold").agg(F.min(F.struct("idprovincia", "provincia")).alias("p"))
+            .select("_fold", "p.idprovincia", "p.provincia"))
+
+
 def normalize_province(spellings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Map each distinct raw province spelling onto the catalogue.
 

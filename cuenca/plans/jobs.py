@@ -227,3 +227,16 @@ def normalize_province(spark: SparkSession, base: str) -> DataFrame:
     spellings = raw("precios_surtidor").select("provincia").unionByName(
         raw("precios_historicos_raw").select("provincia"))
     return dims.normalize_province(spellings, raw("provincias"))
+
+
+def precios_atipicos_historico(spark: SparkSession, base: str) -> DataFrame:
+    return panels.precios_atipicos_historico(RawTables(spark, base)("precios_historicos_raw"))
+
+
+def rezago_reporte(spark: SparkSession, base: str) -> DataFrame:
+    return panels.rezago_reporte(RawTables(spark, base)("precios_historicos_raw"))
+
+
+def precio_vigente_provincia(spark: SparkSession, base: str) -> DataFrame:
+    raw = RawTables(spark, base)
+    return panels.precio_vigente_provincia(raw("precios_surtidor"), raw("provincias"))

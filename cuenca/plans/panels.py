@@ -9,12 +9,13 @@ aggregates, keyed by series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuenca.functions.expressions import month_from_parts, title_case
 from cuenca.operators.streaks import streak_variation
 from cuenca.operators.timeseries import period_change, range_position, rebase
+from cuenca.plans.dims import fold_province, jurisdiction_names
 from cuenca.plans.staging import FIRST_YEAR, LAST_YEAR, in_year_range
 
 SERIES = ["idempresa", "idproducto", "idtipohorario"]
@@ -95,6 +96,47 @@ def precio_vigente_historico(raw_hist: DataFrame) -> DataFrame:
                       F.col("_latest.precio").alias("precio"), "n_reportes")
 
 
+def precios_atipicos_historico(raw_hist: DataFrame, factor: float = 10) -> DataFrame:
+    """Reports priced over ``factor`` times their month's median, or below its ``factor``-th part.
+
+    Such prices are mostly typing errors.  The median is exact, per product and
+    month over all stations; its aggregate holds each distinct price once.
+    """
+    rows = trusted_reports(raw_hist).where("mes is not null and precio is not null").select(
+        *SERIES, "fecha_vigencia", "anio", "mes", "precio")
+    medians = rows.groupBy(F.col("idproducto").alias("_p"), F.col("anio").alias("_a"), F.col("mes").alias("_m")).agg(
+        F.median("precio").alias("mediana"))
+    far = (F.col("precio") > factor * F.col("mediana")) | (F.col("precio") < F.col("mediana") / factor)
+    return (rows.join(medians, F.col("idproducto").eqNullSafe(F.col("_p")) & (F.col("anio") == F.col("_a"))
+                      & (F.col("mes") == F.col("_m")))
+            .where(far).select("idempresa", "idproducto", "idtipohorario", "fecha_vigencia", "anio", "mes", "precio", "mediana"))
+
+
+def rezago_reporte(raw_hist: DataFrame) -> DataFrame:
+    """How many reports of each province arrive so many months after their effective month."""
+    delay = ((F.col("anio") - F.year("fecha_vigencia")) * 12 + F.col("mes") - F.month("fecha_vigencia")).cast("bigint")
+    partial = (trusted_reports(raw_hist).where("mes is not null and fecha_vigencia is not null")
+               .groupBy("provincia", delay.alias("rezago_meses")).agg(F.count("*").alias("_n")))
+    counts = partial.groupBy(title_case("provincia").alias("provincia"), "rezago_meses").agg(
+        F.sum("_n").alias("n_reportes"))
+    total = F.sum("n_reportes").over(Window.partitionBy("provincia"))
+    return counts.withColumn("participacion", F.col("n_reportes") / total)
+
+
+def precio_vigente_provincia(raw_prices: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Mean current price per jurisdiction and product, each station's tariff counting once."""
+    station = ["idempresa", "latitud", "longitud"]
+    series = [*station, "idproducto", "idtipohorario"]
+    latest = F.max(F.struct("fecha_vigencia", "precio"))
+    by_spelling = (raw_prices.dropna(subset=["latitud", "longitud", "precio", "fecha_vigencia"])
+                   .groupBy("provincia", *series).agg(latest.alias("_last")))
+    placed = (by_spelling.withColumn("_fold", fold_province(F.col("provincia"))).drop("provincia")
+              .join(F.broadcast(jurisdiction_names(catalogue)), "_fold", "left"))
+    current = placed.groupBy("idprovincia", "provincia", *series).agg(F.max("_last").alias("_last"))
+    return current.groupBy("idprovincia", "provincia", "idproducto").agg(
+        F.avg("_last.precio").alias("precio_promedio"), F.count_distinct(F.struct(*station)).alias("n_estaciones"))
+
+
 def variacion_racha_surtidor(raw_hist: DataFrame) -> DataFrame:
     """Price-change streaks of every station, product and tariff, each change
     measured against the previous different price."""
