@@ -35,8 +35,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def stream_source(spark: SparkSession, base: str, name: str) -> tuple[str, str | None]:
     """Folder and file-name filter to stream raw table ``name`` from: the
-    table's own folder, or the base folder filtered to the table's file."""
+    table's own folder, or the base folder filtered to the table's file.  Of a
+    published table it is the current version's folder; jobs that keep their
+    progress by this name start anew with each version, which replaces the last."""
     path = table_path(base, name)
+    version = publish.current_version(spark, path)
+    if version is not None:
+        return f"{path}/{version}", None
     fs, hpath = publish._hadoop_path(spark, path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
         return path, None

@@ -6,7 +6,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cuenca.plans import ingest, marts, staging
+from cuenca.sources import publish
 from cuenca.sources.schemas import BRENT, LINEAS_CSV, struct_type
+from cuenca.sources.tables import table_path
 from cuenca.streaming import brent_stream, ingest_stream
 from tests.conftest import data_dir
 
@@ -27,7 +29,6 @@ def test_brent_stream_late_days_and_restart(spark, scratch):
     q.awaitTermination()
     q = brent_stream.start(spark, src, f"{scratch}/mart", f"{scratch}/ckpt")
     q.awaitTermination()
-    from cuenca.sources import publish
     got = publish.read_published(spark, f"{scratch}/mart")
     want = marts.fct_brent_mensual(staging.stg_brent(raw)).drop("brent_mensual_id")
     assert got.count() == want.count()
@@ -63,3 +64,15 @@ def test_ingest_stream_lines_in_any_order_with_restart(spark, scratch):
     q.awaitTermination()
     ingest_stream.flush(spark, root)
     assert ingest_stream.IngestState(spark, root).output().count() == want.count()
+
+
+def test_brent_stream_of_a_published_table(spark, scratch):
+    raw = spark.read.parquet(f"{data_dir()}/sf0.01/precio_brent.parquet")
+    early = F.col("observation_date") < F.lit(dt.date(2000, 1, 1))
+    for rows in (raw.where(early), raw):  # the second version replaces the first
+        publish.publish(rows, table_path(scratch, "precio_brent"))
+        got = brent_stream.stream_brent_mensual(spark, scratch)
+        want = marts.fct_brent_mensual(staging.stg_brent(rows))
+        assert got.count() == want.count()
+        total = F.round(F.sum("precio_promedio_usd_barril"), 6)
+        assert got.agg(total).first() == want.agg(total).first()
