@@ -72,7 +72,8 @@ def fct_comparativa_mensual(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fct_indices_comparativos(spark: SparkSession, base: str) -> DataFrame:
-    return marts.fct_indices_comparativos(fct_comparativa_mensual(spark, base))
+    return marts.fct_indices_comparativos(
+        marts.output_and_brent(fct_produccion(spark, base), fct_brent_mensual(spark, base)))
 
 
 def fct_indices_nafta_brent(spark: SparkSession, base: str) -> DataFrame:
@@ -80,7 +81,8 @@ def fct_indices_nafta_brent(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fct_posicion_historica(spark: SparkSession, base: str) -> DataFrame:
-    return marts.fct_posicion_historica(fct_comparativa_mensual(spark, base))
+    return marts.fct_posicion_historica(
+        marts.output_and_brent(fct_produccion(spark, base), fct_brent_mensual(spark, base)))
 
 
 # ---------------------------------------------------------- data tests

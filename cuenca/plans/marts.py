@@ -111,6 +111,12 @@ def fct_comparativa_mensual(fct_prod: DataFrame, brent_mensual: DataFrame,
                      "precio_promedio_ars_litro")
 
 
+def output_and_brent(fct_prod: DataFrame, brent_mensual: DataFrame) -> DataFrame:
+    """The months and columns of the comparison that need no pump prices."""
+    return align_series([national_output(fct_prod), brent_mensual.select("periodo", "precio_promedio_usd_barril")],
+                        on="periodo", how="full")
+
+
 def fct_indices_comparativos(comparativa: DataFrame) -> DataFrame:
     """Output and Brent as base-100 indices from the first month with both."""
     both = comparativa.where(F.col("produccion_nacional_m3_dia").isNotNull()

@@ -32,3 +32,9 @@ def test_no_python_evaluation(spark, name):
     plan = _plan(JOBS[name](spark, f"{data_dir()}/sf0.01"))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert marker not in plan
+
+
+@pytest.mark.parametrize("job", [jobs.fct_indices_comparativos, jobs.fct_posicion_historica])
+def test_price_history_is_not_read_for_output_and_brent(spark, job):
+    files = job(spark, f"{data_dir()}/sf0.01").inputFiles()
+    assert files and not any("precios_historicos" in f for f in files)
