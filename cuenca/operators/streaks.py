@@ -10,11 +10,11 @@ holds a large share of all rows is never sorted in a single task:
 1. Rows are cut into chunks (by default one per series and day).  A window
    keyed by (series, chunk) numbers the streaks inside each chunk.
 2. A per-chunk summary (first value, last value, number of changes, the
-   previous value in effect at its end) is tiny; a window over it, keyed by
-   series and ordered by chunk, stitches the chunks together.
+   previous value in effect at its end) has one row per chunk; a window over
+   it, keyed by series and ordered by chunk, stitches the chunks together.
 3. The summary is joined back on (series, chunk), the same keys the first
-   window was partitioned by; the summary is small enough to broadcast, and
-   the large side's shuffle is reused rather than repeated.
+   window was partitioned by.  The rows are read and shuffled twice, once for
+   the summary and once for the result.
 """
 
 from __future__ import annotations
