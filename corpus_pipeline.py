@@ -37,7 +37,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with the text that they decode to."""
-    tokens = bpe.decode_tokens(bpe.encode_texts(docs))
+    tokens = bpe.encode_and_decode(docs)
     return tokens.withColumn("text", F.decode("decoded", "UTF-8")).drop("decoded")
 
 

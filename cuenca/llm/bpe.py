@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from cuenca.llm.batches import small_batches
 from cuenca.llm.storage import documents
 
 # The split pattern that belongs to the vocabulary; matches are encoded one by one.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(PATTERN)
-BATCH_CHARS = 1 << 20
+BATCH_BYTES = 1 << 20
+Arrows = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def default_ranks() -> str:
@@ -66,17 +68,6 @@ def build_tokenizer(tokens: list[bytes]) -> Tokenizer:
     return tokenizer
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive texts of about BATCH_CHARS together, since their parts take many times the space."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < len(texts):
-        before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + BATCH_CHARS, "right")))
-        yield texts.slice(start, stop - start)
-        start = stop
-
-
 def encode_batch(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tokens of each text, then all ids and the character positions in their texts where they end.
 
@@ -99,6 +90,41 @@ def encode_batch(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.
     return np.diff(first[bounds]), ids[source], ends[source] + np.repeat(within, counts)
 
 
+def _encoder(tokens: list[bytes], packed: list[str]) -> Arrows:
+    """Turns batches of id and text into id, n_tokens and the ``packed`` columns."""
+    tokenizer = build_tokenizer(tokens).to_str()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        own = Tokenizer.from_str(tokenizer)
+        for batch in small_batches(batches, "text", BATCH_BYTES):
+            counts, *values = encode_batch(pc.fill_null(batch.column("text"), ""), own)
+            edges = np.concatenate([[0], np.cumsum(counts)])
+            columns = {name: pa.array([column[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
+                       for name, column in zip(packed, (v.astype("<u4") for v in values))}
+            yield pa.record_batch({"id": batch.column("id"), "n_tokens": pa.array(counts, pa.int64()), **columns})
+
+    return encode
+
+
+def _decoder(tokens: list[bytes], ids_col: str, into: str) -> Arrows:
+    """Adds to each batch the bytes that its ids stand for."""
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.array(tokens, pa.binary())
+        for batch in batches:
+            decoded = []
+            for ids in batch.column(ids_col):
+                found = table.take(pa.array(np.frombuffer(ids.as_buffer(), "<u4"))) if ids.is_valid else None
+                decoded.append(None if found is None else found.buffers()[2].to_pybytes() if len(found) else b"")
+            yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, into])
+
+    return decode
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+
+
 def encode_texts(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id",
                  text_col: str = "text", offsets: bool = False) -> DataFrame:
     """One row per row of ``docs``: id, n_tokens and token_ids.
@@ -109,27 +135,10 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None, id_col: str = "
     end behind it.  Strings of special tokens are ordinary text.  A null text
     counts as empty and has no tokens; other columns are ignored.
     """
-    tokens = read_ranks(ranks_path or default_ranks())
-    tokenizer = build_tokenizer(tokens).to_str()
     packed = ["token_ids", "token_ends"] if offsets else ["token_ids"]
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        own = Tokenizer.from_str(tokenizer)
-        for batch in batches:
-            given, done = pc.fill_null(batch.column(1), ""), 0
-            for texts in _slices(given):
-                counts, *values = encode_batch(texts, own)
-                edges = np.concatenate([[0], np.cumsum(counts)])
-                columns = {name: pa.array([column[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
-                           for name, column in zip(packed, (v.astype("<u4") for v in values))}
-                yield pa.record_batch({"id": batch.column(0).slice(done, len(texts)),
-                                       "n_tokens": pa.array(counts, pa.int64()), **columns})
-                done += len(texts)
-
-    taken = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    encode = _encoder(read_ranks(ranks_path or default_ranks()), packed)
     schema = "id long, n_tokens long" + "".join(f", {name} binary" for name in packed)
-    return taken.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
+    return _texts(docs, id_col, text_col).mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
 def decode_tokens(encoded: DataFrame, ranks_path: str | None = None, ids_col: str = "token_ids",
@@ -138,24 +147,22 @@ def decode_tokens(encoded: DataFrame, ranks_path: str | None = None, ids_col: st
 
     ``ids_col`` is as :func:`encode_texts` writes it; null gives null.
     """
-    tokens = read_ranks(ranks_path or default_ranks())
-    schema = encoded.withColumn(into, F.lit(b"")).schema
+    decode = _decoder(read_ranks(ranks_path or default_ranks()), ids_col, into)
+    return encoded.mapInArrow(decode, encoded.withColumn(into, F.lit(b"")).schema)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.array(tokens, pa.binary())
-        for batch in batches:
-            decoded = []
-            for ids in batch.column(ids_col):
-                found = None if ids.as_py() is None else table.take(pa.array(np.frombuffer(ids.as_buffer(), "<u4")))
-                decoded.append(None if found is None else found.buffers()[2].to_pybytes() if len(found) else b"")
-            yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, into])
 
-    return encoded.mapInArrow(decode, schema)
+def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """What :func:`encode_texts` and then :func:`decode_tokens` return, from one Python process per task."""
+    tokens = read_ranks(ranks_path or default_ranks())
+    encode, decode = _encoder(tokens, ["token_ids"]), _decoder(tokens, "token_ids", "decoded")
+    both = _texts(docs, id_col, text_col).mapInArrow(
+        lambda batches: decode(encode(batches)), "id long, n_tokens long, token_ids binary, decoded binary")
+    return both.withColumnRenamed("id", id_col)
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, with digests of its ids and of the text they decode to."""
-    encoded = encode_texts(documents(spark, folder))
-    return decode_tokens(encoded).select(
+    return encode_and_decode(documents(spark, folder)).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuenca.llm.batches import small_batches
 from cuenca.llm.components import connected_components, local_labels
 from cuenca.llm.sequences import Sequences, mixed, words
 from cuenca.llm.storage import documents, parts_for, staged
@@ -31,6 +32,7 @@ TREES = 16
 LONGEST_PREFIX = 8
 TILE_TEXTS = 1024
 PART_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 COLUMNS_AT_ONCE = 4096
 
 
@@ -114,8 +116,8 @@ def _signer(n: int, prefix: int):
     factors = np.random.default_rng(7).integers(1, 2**63, (TREES, prefix), np.uint64) | np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seqs, grams, starts = ngrams(batch.column(1), n)
+        for batch in small_batches(batches, "text", BATCH_BYTES):
+            seqs, grams, starts = ngrams(batch.column("text"), n)
             full = np.flatnonzero(seqs.counts)
             keys = np.zeros((len(batch), TREES), np.uint64)
             for tree, row in enumerate(factors):
@@ -125,9 +127,9 @@ def _signer(n: int, prefix: int):
             whole = seqs.spans(seqs.starts[:-1], seqs.starts[1:])
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(seqs.hashes)])
             digest = np.stack([whole, np.diff(sums[seqs.starts]), seqs.counts.astype(np.uint64)], axis=1)
-            ids = batch.column(0).to_pylist()
+            ids = batch.column("id").to_pylist()
             yield pa.record_batch({
-                "id": batch.column(0),
+                "id": batch.column("id"),
                 "words": pa.array([d.tobytes() if c else f"no words {i}".encode()
                                    for d, c, i in zip(digest, seqs.counts, ids)], pa.binary()),
                 "n_bytes": pa.array(np.diff(starts) * 8, pa.int64()),
@@ -138,7 +140,7 @@ def _signer(n: int, prefix: int):
 
 def _set_maker(n: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             _, grams, starts = ngrams(batch.column("text"), n)
             sets = [np.unique(grams[a:b]).tobytes() for a, b in zip(starts, starts[1:])]
             yield pa.record_batch({"id": batch.column("id"), "copies": batch.column("copies"), "keys": batch.column("keys"),
