@@ -43,9 +43,14 @@ def flag_reliable_periods(df: DataFrame, period: str = "periodo",
     })
 
 
-def flag_latest(df: DataFrame, time: str, out: str, by: Sequence[str] = ()) -> DataFrame:
-    """True on rows holding the latest ``time`` (of their series)."""
-    if by:
+def flag_latest(df: DataFrame, time: str, out: str, by: Sequence[str] = (), one_per_time: bool = False) -> DataFrame:
+    """True on rows holding the latest ``time`` (of their series).
+
+    Without ``by`` the latest is found by a second pass over what ``df`` reads.
+    ``one_per_time`` says that ``df`` is an aggregate with one row per time, few
+    enough for a window over all of them, which spares that pass.
+    """
+    if by or one_per_time:
         latest = F.max(time).over(Window.partitionBy(*by))
     else:
         latest = df.agg(F.max(time)).scalar()

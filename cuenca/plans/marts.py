@@ -69,7 +69,7 @@ def fct_brent_mensual(stg: DataFrame) -> DataFrame:
     """Monthly mean Brent, change against twelve rows earlier, latest month
     flagged (even when unfinished)."""
     df = period_change(brent_monthly_mean(stg), "periodo", "precio_promedio_usd_barril")
-    df = flag_latest(df, "periodo", "es_ultimo_periodo")
+    df = flag_latest(df, "periodo", "es_ultimo_periodo", one_per_time=True)
     df = df.withColumn("brent_mensual_id", surrogate_key(df, ["periodo"]))
     return df.select("brent_mensual_id", "periodo", "precio_promedio_usd_barril",
                      "variacion_interanual_pct", "es_ultimo_periodo")
@@ -86,7 +86,7 @@ def petrol_monthly_mean(stg_hist: DataFrame) -> DataFrame:
 def fct_nafta_mensual(stg_hist: DataFrame) -> DataFrame:
     """Monthly mean petrol price with twelve-row change and latest month flag."""
     df = period_change(petrol_monthly_mean(stg_hist), "periodo", "precio_promedio_ars_litro")
-    df = flag_latest(df, "periodo", "es_ultimo_periodo")
+    df = flag_latest(df, "periodo", "es_ultimo_periodo", one_per_time=True)
     df = df.withColumn("nafta_mensual_id", surrogate_key(df, ["periodo"]))
     return df.select("nafta_mensual_id", "periodo", "precio_promedio_ars_litro",
                      "variacion_interanual_pct", "es_ultimo_periodo")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cuenca.operators.streaks import streak_variation
 from cuenca.operators.timeseries import period_change, range_position, rebase
-from cuenca.plans import marts, staging
+from cuenca.plans import marts, panels, staging
+from cuenca.sources.csv_lines import infer_column_types
 
 D = dt.date
 
@@ -148,3 +149,26 @@ def test_price_grain_keeps_repeats(spark):
     fact = marts.fct_precios_surtidor(staging.stg_precios_surtidor(raw)).collect()
     assert len(fact) == 3 and len({r.precio_id for r in fact}) == 2
     assert {r.provincia for r in fact} == {"Rio-Negro"}
+
+
+def test_approximate_median_and_stations(spark):
+    rows = [(2024, 1, 2, float(price)) for price in range(1, 100)] + [(2024, 2, 2, 1000.0), (1999, 1, 2, 5000.0)]
+    hist = _hist(spark, rows).withColumn("idempresa", F.col("precio").cast("long") % 40)
+    median, = panels.approx_median_price_province_product(hist).collect()
+    assert (median.provincia, median.idproducto, median.n_reportes) == ("P", 2, 100)
+    assert median.mediana_aprox in (50.0, 51.0)  # the exact median is 50.5
+    stations = {r.periodo: (r.n_reportes, r.estaciones_aprox) for r in panels.approx_distinct_stations_month(hist).collect()}
+    assert stations.keys() == {D(2024, 1, 1), D(2024, 2, 1)} and stations[D(2024, 2, 1)] == (1, 1)
+    assert stations[D(2024, 1, 1)][0] == 99 and abs(stations[D(2024, 1, 1)][1] - 40) <= 2
+
+
+def test_inferred_column_types(spark):
+    # Made-up downloads; the short record of the first is ignored, and its last column is empty throughout.
+    files = {"a.csv": ["n,x,day,at,name,none", "1,1.5,2024-01-02,2024-01-02 03:04:05,7,", "-2,3,2024-02-03,2024-01-02 00:00:00,b,", "z"],
+             "b.csv": ["n", "1", "1.5"]}
+    lines = spark.createDataFrame(
+        [("brent", name, dt.datetime(2024, 1, 1), i, line) for name, text in files.items() for i, line in enumerate(text, 1)],
+        "feed string, archivo string, descargado timestamp_ntz, nro_linea long, linea string")
+    got = {(r.archivo, r.columna): r.tipo for r in infer_column_types(lines).collect()}
+    assert got == {("a.csv", "n"): "BIGINT", ("a.csv", "x"): "DOUBLE", ("a.csv", "day"): "DATE", ("a.csv", "at"): "TIMESTAMP",
+                   ("a.csv", "name"): "STRING", ("a.csv", "none"): "STRING", ("b.csv", "n"): "DOUBLE"}

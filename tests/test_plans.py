@@ -20,11 +20,9 @@ def _plan(df) -> str:
 def test_year_filter_and_pruning_reach_the_scan(spark):
     plan = _plan(jobs.fct_nafta_mensual(spark, f"{data_dir()}/sf0.01"))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "precios_historicos" in line]
-    assert scans
-    for line in scans:
-        assert "PushedFilters: [" in line and "GreaterThanOrEqual(anio,2016)" in line
-        assert "ReadSchema: struct<idproducto:bigint,precio:double,anio:bigint,mes:bigint>" in line or \
-            "ReadSchema: struct<idproducto:bigint,anio:bigint,mes:bigint>" in line
+    assert len(scans) == 1
+    assert "PushedFilters: [" in scans[0] and "GreaterThanOrEqual(anio,2016)" in scans[0]
+    assert "ReadSchema: struct<idproducto:bigint,precio:double,anio:bigint,mes:bigint>" in scans[0]
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
