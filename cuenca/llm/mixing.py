@@ -131,13 +131,14 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **settings) -> Data
     """The rows of ``docs`` with all of their columns, each as often as :func:`mix_sources` takes it.
 
     Documents without words, which weigh nothing in the mix, stay once; rows that
-    share an id are all taken as often as the one taken most.
+    share an id, or have none, are all taken as often as the one taken most.
     """
     mix = mix_sources(docs, id_col=id_col, **settings)
     copies = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
-    copies = staged(mix.groupBy(id_col).agg(F.max(copies).alias("_copies")).where("_copies > 0"))
-    return (docs.join(broadcast_if_small(copies, MOST_SENT), id_col).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+    copies = staged(mix.groupBy(F.col(id_col).alias("id")).agg(F.max(copies).alias("copies")).where("copies > 0"))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))
+    return (whole.join(broadcast_if_small(copies, MOST_SENT), F.col("doc")[id_col].eqNullSafe(F.col("id")))
+            .select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
