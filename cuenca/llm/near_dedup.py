@@ -62,8 +62,9 @@ def link_similar(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: f
     white space and compared with A-Z in lower case.  n_links counts the other
     documents linked directly, component_id is the smallest id reachable by
     links and kept marks the document that has it.  Null and empty texts link
-    with nothing.  Ids must be unique whole numbers for kept to mark one row;
-    an empty table gives an empty one; other columns are ignored.
+    with nothing.  Ids must be unique whole numbers for kept to mark one row; it
+    is null where the id is.  An empty table gives an empty one; other columns
+    are ignored.
     """
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))

@@ -27,6 +27,9 @@ from cuenca.llm.storage import parts_for, text_bytes
 
 ASK = "part int, block int, hashes binary, firsts binary"
 ANSWER = "block int, hashes binary"
+# A block sends one row to each part that its hashes fall in.  More parts would mean a row per hash;
+# with these, a part of 100 TB of text holds some 130 MB of anchors.
+MOST_PARTS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ def without_repeats(docs: DataFrame, rule: Repeats, id_col: str, text_col: str,
     """
     spark = docs.sparkSession
     blocks = parts_for(spark, text_bytes(docs, text_col), block_bytes)
-    parts = min(blocks, 1 << 15)
+    parts = min(blocks, MOST_PARTS)
     dealt = docs.select(F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int").alias("block"),
                         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     by_block = dealt.groupBy("block")
