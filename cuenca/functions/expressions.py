@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 # A word is a run of letters, their combining accents and digits; anything else (spaces, hyphens,
 # dots, slashes...) separates words and is kept as written.
 WORD_OR_GAP = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+"
+# Words that only spaces separate, which initcap handles whole.
+ONLY_SPACED_WORDS = r"^[\p{L}\p{M}\p{N} ]*$"
 
 # A finite decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.  '63', '63.4', '-1.5e3'.
@@ -34,8 +36,10 @@ def title_case(c: str | Column) -> Column:
     kept, so ``RIO-NEGRO`` gives ``Rio-Negro`` and `` neuquen `` gives
     `` Neuquen ``.  NULL stays NULL.
     """
-    tokens = F.regexp_extract_all(_col(c), F.lit(WORD_OR_GAP), 0)
-    return F.array_join(F.transform(tokens, lambda t: F.initcap(t)), "")
+    text = _col(c)
+    tokens = F.regexp_extract_all(text, F.lit(WORD_OR_GAP), 0)
+    by_word = F.array_join(F.transform(tokens, lambda t: F.initcap(t)), "")
+    return F.when(text.rlike(ONLY_SPACED_WORDS), F.initcap(text)).otherwise(by_word)
 
 
 def month_from_text(c: str | Column) -> Column:

@@ -2,10 +2,12 @@
 invented for the tests)."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from cuenca.operators.ranking import share_and_rank, share_and_rank_large
 from cuenca.operators.streaks import streak_variation
 from cuenca.operators.timeseries import period_change, range_position, rebase
 from cuenca.plans import marts, panels, staging
@@ -172,3 +174,16 @@ def test_inferred_column_types(spark):
     got = {(r.archivo, r.columna): r.tipo for r in infer_column_types(lines).collect()}
     assert got == {("a.csv", "n"): "BIGINT", ("a.csv", "x"): "DOUBLE", ("a.csv", "day"): "DATE", ("a.csv", "at"): "TIMESTAMP",
                    ("a.csv", "name"): "STRING", ("a.csv", "none"): "STRING", ("b.csv", "n"): "DOUBLE"}
+
+
+def test_large_ranking_equals_plain_one(spark):
+    dice = random.Random(3)
+    names = ["Alfa", "Alba", "alga", "Ñandú", "", None, *(f"{c}{i}" for c in "XYZ" for i in range(20))]
+    rows = {(dice.choice([D(2024, 1, 1), D(2024, 2, 1), None]), name, dice.choice([0.0, 0.0, None, dice.random(), -1.0]), i)
+            for i in range(30) for name in names}
+    df = spark.createDataFrame(list(rows), "periodo date, empresa string, x double, anio long")
+    plain = share_and_rank(df, "x", ["periodo"], ["empresa", "anio"])
+    large = share_and_rank_large(df, "x", "periodo", ["empresa", "anio"], parts=8)
+    ranks = lambda ranked: {(r.periodo, r.empresa, r.x, r.anio): r.ranking_periodo for r in ranked.collect()}
+    assert large.columns == plain.columns and ranks(large) == ranks(plain)
+    assert large.groupBy("periodo").agg(F.sum("participacion_pct").alias("s")).where("abs(s - 1) > 1e-9").count() == 0

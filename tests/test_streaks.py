@@ -55,3 +55,16 @@ def test_plan_has_no_single_partition_window_over_rows(spark):
     plan = streak_variation(df, ["t"], "p", by=["k"])._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert "PythonUDF" not in plan
+
+
+def test_rows_are_shuffled_once(spark):
+    rows = [(k, dt.datetime(2020, 1, d), float(d // 3)) for k in range(5) for d in range(1, 20)]
+    df = streak_variation(spark.createDataFrame(rows, "k long, t timestamp_ntz, p double").repartition(3), ["t", "p"], "p", by=["k"])
+    assert df.columns == ["k", "t", "p", "racha_id", "precio_anterior", "variacion"] and len(df.collect()) == len(rows)
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+
+
+def test_rows_without_time_stay(spark):
+    df = spark.createDataFrame([(None, 1.0), (dt.datetime(2020, 1, 1), 2.0)], "t timestamp_ntz, p double")
+    assert sorted((r.p, r.racha_id) for r in streak_variation(df, ["t"], "p").collect()) == [(1.0, 1), (2.0, 2)]
