@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuenca.sources import publish
-from cuenca.sources.csv_lines import ParsedFeed, infer_column_types, parse_landed
+from cuenca.sources.csv_lines import ParsedFeed, infer_column_types, join_by_file, parse_landed
 from cuenca.sources.schemas import FEEDS
 from cuenca.sources.tables import RawTables, table_path
 
@@ -79,41 +79,59 @@ def load_row_counts(spark: SparkSession, base: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeedLoad:
+    """What one load did; ``rejected`` has archivo and reason of files judged for the first time."""
     feed: str
     table: str
     published: publish.Published | None
-    rejected: list[tuple[str, str]]
+    rejected: DataFrame
+
+
+def judge_files(lines: DataFrame, feed: str, raw_base: str) -> tuple[DataFrame, str]:
+    """Verdicts of all landed files of ``feed``, and the revision of those made now.
+
+    Verdicts are kept as a published table beside the raw ones.  Only files that
+    are not in it, or have grown since, are parsed.
+    """
+    spark, target, revision = lines.sparkSession, table_path(raw_base, f"archivos_{feed}"), publish.new_version()
+    landed = lines.where(F.col("feed") == feed).groupBy("archivo").agg(F.count("*").alias("lineas"))
+    known = None
+    if publish.is_published(spark, target):
+        known = publish.read_published(spark, target)
+        landed = landed.join(known, ["archivo", "lineas"], "left_anti")
+        if landed.isEmpty():
+            return known, revision
+    new = parse_feed(lines.join(landed, "archivo", "left_semi"), feed).files.join(landed, "archivo").select(
+        "archivo", "descargado", "lineas", "accepted", "reason", F.lit(revision).alias("revision"))
+    if known is not None:
+        new = known.join(landed, "archivo", "left_anti").unionByName(new)
+    publish.publish(new, target)
+    return publish.read_published(spark, target), revision
 
 
 def load_feed(lines: DataFrame, feed: str, raw_base: str) -> FeedLoad:
     """Publish the newest accepted download of ``feed`` under ``raw_base``.
 
-    Rejected files are reported (name and reason).  The backfill feed is
-    written once: a rerun after success changes nothing, a rerun after a
-    stop redoes the unfinished write.  With no accepted file nothing is
-    written: the previous raw table stays, and a backfill can still happen.
+    The backfill feed is written once, from all accepted files and by year: a
+    rerun after success changes nothing, a rerun after a stop redoes the
+    unfinished write.  With no accepted file nothing is written: the previous
+    raw table stays, and a backfill can still happen.
     """
     table, columns = FEEDS[feed]
-    parsed = parse_feed(lines, feed)
-    files = parsed.files.cache()
-    try:
-        rejected = [(r["archivo"], r["reason"]) for r in
-                    files.where(~F.col("accepted")).select("archivo", "reason").collect()]
-        for name, reason in rejected:
-            log.warning("rejected %s file %s: %s", feed, name, reason)
-        target = table_path(raw_base, table)
-        accepted = files.where(F.col("accepted"))
-        if accepted.isEmpty():
-            return FeedLoad(feed, table, None, rejected)
-        if feed == BACKFILL_FEED:
-            rows = parsed.accepted_records().select(*[c for c, _ in columns])
-            done = publish.publish(rows, target, once=True)
-        else:
-            newest = accepted.agg(F.max(F.struct("descargado", "archivo"))).first()[0]
-            rows = (parsed.accepted_records().where(F.col("archivo") == newest.archivo)
-                    .select(*[c for c, _ in columns]))
-            done = publish.publish(rows, target)
-        log.info("loaded %s into %s: %s rows (version %s)", feed, table, done.rows, done.version)
-        return FeedLoad(feed, table, done, rejected)
-    finally:
-        files.unpersist()
+    target = table_path(raw_base, table)
+    files, revision = judge_files(lines, feed, raw_base)
+    rejected = files.where(~F.col("accepted") & (F.col("revision") == revision)).select("archivo", "reason")
+    chosen = files.where("accepted")
+    if feed != BACKFILL_FEED:
+        newest = chosen.agg(F.max(F.struct("descargado", "archivo")).alias("f")).first().f
+        chosen = chosen.where(F.col("archivo") == (newest.archivo if newest else None))
+        lines = lines.where(F.col("archivo") == (newest.archivo if newest else None))
+    if chosen.isEmpty():
+        log.warning("feed %s has no accepted file", feed)
+        return FeedLoad(feed, table, None, rejected)
+    rows = join_by_file(parse_feed(lines, feed).records, chosen.select("archivo"), "left_semi").select(*[c for c, _ in columns])
+    if feed == BACKFILL_FEED:
+        done = publish.publish(rows.hint("rebalance", F.col("anio")), target, partition_by=["anio"], once=True)
+    else:
+        done = publish.publish(rows, target)
+    log.info("loaded %s into %s: %s rows (version %s)", feed, table, done.rows, done.version)
+    return FeedLoad(feed, table, done, rejected)

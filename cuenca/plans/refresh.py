@@ -1,8 +1,8 @@
 """The weekday end-to-end refresh.
 
 1. Reload the four daily feeds from their landed downloads (the newest
-   accepted download of each becomes the raw table; rejected files are
-   reported), and run the one-time historical backfill if it has never
+   accepted download of each becomes the raw table; newly rejected files are
+   reported, and files judged before are not parsed again), and run the one-time historical backfill if it has never
    completed.
 2. Rebuild staging (lazy views over the new raw tables) and all ten fact
    tables; each fact table is published as a new version and read back, so
@@ -115,13 +115,13 @@ def refresh_marts(spark: SparkSession, raw_base: str, marts_base: str, report: l
 
 
 def run_refresh(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFrame:
-    """Run the whole refresh; returns one report row per step."""
+    """Run the whole refresh; returns one report row per step and per newly rejected file."""
     raw_base, marts_base = f"{warehouse}/raw", f"{warehouse}/marts"
     report: list[tuple] = []
+    rejected = []
     for feed in DAILY_FEEDS + [BACKFILL_FEED]:
         load = load_feed(lines, feed, raw_base)
-        for name, reason in load.rejected:
-            report.append(("rechazo", name, None, None, reason))
+        rejected.append(load.rejected)
         if load.published is not None:
             detail = "written" if load.published.written else "kept: loaded once before"
             report.append(("raw", load.table, load.published.version, load.published.rows, detail))
@@ -130,14 +130,16 @@ def run_refresh(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFr
 
     facts = refresh_marts(spark, raw_base, marts_base, report)
     tested = [test_results(facts[name], key, name) for name, key in KEYED.items() if name in facts]
-    if not tested:
-        return spark.createDataFrame(report, REPORT_SCHEMA)
-    tests = _publish_and_read(reduce(DataFrame.unionByName, tested), table_path(f"{warehouse}/tests", "data_test_summary"),
-                              report, "tests", "data_test_summary")
-    for row in tests.where(~F.col("aprobada")).collect():
-        log.warning("data test %s %s on %s: %s failures", row["prueba"], row["columna"],
-                    row["tabla"], row["fallas"])
-    return spark.createDataFrame(report, REPORT_SCHEMA)
+    if tested:
+        tests = _publish_and_read(reduce(DataFrame.unionByName, tested), table_path(f"{warehouse}/tests", "data_test_summary"),
+                                  report, "tests", "data_test_summary")
+        for row in tests.where(~F.col("aprobada")).collect():
+            log.warning("data test %s %s on %s: %s failures", row["prueba"], row["columna"],
+                        row["tabla"], row["fallas"])
+    files = reduce(DataFrame.unionByName, rejected).select(
+        F.lit("rechazo").alias("capa"), F.col("archivo").alias("tabla"), F.lit(None).cast("string").alias("version"),
+        F.lit(None).cast("long").alias("filas"), F.col("reason").alias("detalle"))
+    return spark.createDataFrame(report, REPORT_SCHEMA).unionByName(files)
 
 
 def daily_refresh(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:

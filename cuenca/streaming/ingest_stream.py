@@ -7,13 +7,14 @@ idempotence):
 
 1. stores its lines in a landing table (``landing/batch=<id>``);
 2. merges per-file line statistics into a small manifest (one row per file:
-   download time, number of lines, highest line number, lines emitted and the
-   batch that emitted them);
+   download time, number of lines, highest line number, the batches they landed
+   in, lines emitted and the batch that emitted them);
 3. emits the files that are complete and hold lines not yet emitted: a file is
    complete when its lines 1..n have all landed and it is *closed*, either
    because a newer download of the feed has landed or because the caller
    asked for a final flush (catch-up run over data that has fully landed);
-4. parses those files with the batch parser, writes the accepted records to
+4. reads the batches that hold lines of those files, parses them with the batch
+   parser, writes the accepted records to
    ``out/batch=<id>`` and the rejected files with their reason to
    ``rejects/batch=<id>``, and publishes the new manifest.
 
@@ -45,7 +46,7 @@ OUTPUT_COLUMNS = ["archivo", "descargado", "idempresa", "cuit", "empresa", "dire
                   "idproducto", "idtipohorario", "precio", "fecha_vigencia", "empresabandera",
                   "latitud", "longitud", "geojson"]
 MANIFEST_SCHEMA = ("archivo string, descargado timestamp_ntz, lineas long, max_linea long, "
-                   "emitidas long, lote string")
+                   "emitidas long, lote string, lotes array<string>")
 
 
 class IngestState:
@@ -55,30 +56,29 @@ class IngestState:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _batches(self, kind: str, upto: str | None = None) -> list[str]:
+    def _batches(self, kind: str) -> list[str]:
+        """Keys of the batches that have a folder, complete or not, latest first."""
         fs, path = publish._hadoop_path(self.spark, f"{self.root}/{kind}")
         if not fs.exists(path):
             return []
-        ids = sorted(s.getPath().getName().split("=", 1)[1] for s in fs.listStatus(path)
-                     if s.getPath().getName().startswith("batch="))
-        ids = [i for i in ids if publish.is_published(self.spark, f"{self.root}/{kind}/batch={i}")]
-        return [i for i in ids if upto is None or i <= upto]
-
-    def read(self, kind: str, schema: str | None = None, upto: str | None = None) -> DataFrame | None:
-        frames = [publish.read_published(self.spark, f"{self.root}/{kind}/batch={i}").withColumn("lote", F.lit(i))
-                  for i in self._batches(kind, upto)]
-        if not frames:
-            return self.spark.createDataFrame([], schema) if schema else None
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        names = [s.getPath().getName() for s in fs.listStatus(path)]
+        return sorted((n.split("=", 1)[1] for n in names if n.startswith("batch=")), reverse=True)
+
+    def read(self, kind: str, batches: list[str]) -> DataFrame:
+        """Rows of the given batches, with the batch of each in ``lote``."""
+        roots = [f"{self.root}/{kind}/batch={b}" for b in batches]
+        rows = self.spark.read.parquet(*[f"{r}/{publish.current_version(self.spark, r)}" for r in roots])
+        return rows.withColumn("lote", F.regexp_extract("_metadata.file_path", "/batch=([^/]+)/", 1))
+
+    def last_manifest(self, before: str = "~") -> str | None:
+        return next((b for b in self._batches("manifest")
+                     if b < before and publish.is_published(self.spark, f"{self.root}/manifest/batch={b}")), None)
 
     def manifest_before(self, key: str) -> DataFrame:
-        ids = [i for i in self._batches("manifest") if i < key]
-        if not ids:
+        last = self.last_manifest(key)
+        if last is None:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return publish.read_published(self.spark, f"{self.root}/manifest/batch={ids[-1]}")
+        return publish.read_published(self.spark, f"{self.root}/manifest/batch={last}")
 
     def write(self, kind: str, key: str, df: DataFrame) -> None:
         publish.publish(df, f"{self.root}/{kind}/batch={key}")
@@ -93,11 +93,11 @@ class IngestState:
         return self._current("rejects")
 
     def _current(self, kind: str) -> DataFrame | None:
-        rows = self.read(kind)
-        if rows is None:
+        last = self.manifest_before("~").where("lote is not null").select("archivo", "lote")
+        batches = [r.lote for r in last.select("lote").distinct().collect()]
+        if not batches:
             return None
-        last = self.manifest_before("~").select("archivo", "lote")
-        return rows.join(last, ["archivo", "lote"], "left_semi").drop("lote")
+        return self.read(kind, batches).join(last, ["archivo", "lote"], "left_semi").drop("lote")
 
 
 def batch_key(batch_id: int, flush: bool = False) -> str:
@@ -114,20 +114,23 @@ def process_batch(state: IngestState, lines: DataFrame, key: str, flush: bool =
     stats = lines.groupBy("archivo").agg(
         F.max("descargado").alias("descargado"), F.count(F.lit(1)).alias("lineas"),
         F.max("nro_linea").alias("max_linea"), F.lit(0).cast("long").alias("emitidas"),
-        F.lit(None).cast("string").alias("lote"))
+        F.lit(None).cast("string").alias("lote"), F.array(F.lit(key)).alias("lotes"))
     merged = (state.manifest_before(key).unionByName(stats)
               .groupBy("archivo").agg(F.max("descargado").alias("descargado"),
                                       F.sum("lineas").alias("lineas"),
                                       F.max("max_linea").alias("max_linea"),
                                       F.max("emitidas").alias("emitidas"),
-                                      F.max("lote").alias("lote"))).cache()
+                                      F.max("lote").alias("lote"),
+                                      F.array_distinct(F.flatten(F.collect_list("lotes"))).alias("lotes"))).cache()
     newest = merged.agg(F.max("descargado")).scalar()
     complete = F.col("lineas") >= F.col("max_linea")
     closed = F.lit(True) if flush else (F.col("descargado") < newest)
-    due = merged.where(complete & closed & (F.col("lineas") > F.col("emitidas"))).select("archivo")
+    due = merged.where(complete & closed & (F.col("lineas") > F.col("emitidas")))
+    batches = [r.b for r in due.select(F.explode("lotes").alias("b")).distinct().collect()]
+    due = due.select("archivo")
 
-    if not due.isEmpty():
-        landed = state.read("landing", upto=key).drop("lote").dropDuplicates(["archivo", "nro_linea"])
+    if batches:
+        landed = state.read("landing", batches).drop("lote").dropDuplicates(["archivo", "nro_linea"])
         file_lines = landed.join(broadcast_if_small(due), "archivo", "left_semi")
         parsed = parse_landed(file_lines, FEED, PRECIOS_SURTIDOR)
         state.write("out", key, parsed.accepted_records().select(*OUTPUT_COLUMNS))
@@ -136,7 +139,7 @@ def process_batch(state: IngestState, lines: DataFrame, key: str, flush: bool =
     emitted = merged.join(due.withColumn("_due", F.lit(True)), "archivo", "left").select(
         "archivo", "descargado", "lineas", "max_linea",
         F.when(F.col("_due"), F.col("lineas")).otherwise(F.col("emitidas")).alias("emitidas"),
-        F.when(F.col("_due"), F.lit(key)).otherwise(F.col("lote")).alias("lote"))
+        F.when(F.col("_due"), F.lit(key)).otherwise(F.col("lote")).alias("lote"), "lotes")
     state.write("manifest", key, emitted)
     merged.unpersist()
 
@@ -160,8 +163,8 @@ def start(spark: SparkSession, source: str, root: str, available_now: bool = Tru
 def flush(spark: SparkSession, root: str) -> None:
     """Emit every complete file not yet emitted (after a catch-up run)."""
     state = IngestState(spark, root)
-    done = state._batches("manifest")
-    last = int(done[-1].split("-")[0]) if done else 0
+    done = state.last_manifest()
+    last = int(done.split("-")[0]) if done else 0
     process_batch(state, spark.createDataFrame([], struct_type(LINEAS_CSV)),
                   batch_key(last, flush=True), flush=True)
 

@@ -74,3 +74,24 @@ def test_month_thirteen_is_an_error(spark):
     raw = spark.sql("select 'Salta' provincia, 2L idproducto, 2020L anio, 13L mes, 5.0D precio")
     with pytest.raises(Exception, match="(?i)month"):
         panels.monthly_price_by_province(raw).collect()
+
+
+def test_files_are_judged_once_unless_they_grow(spark, scratch):
+    bad, good = (landed(spark, "precio_brent", n, d, [r]) for n, d, r in (("a.csv", 1, "too,many,fields"), ("b.csv", 2, "2020-01-02,5")))
+    first = ingest.load_feed(bad.unionByName(good), "precio_brent", scratch)
+    assert [r.archivo for r in first.rejected.collect()] == ["a.csv"] and first.published.rows == 1
+    verdicts = lambda: publish.committed_versions(spark, table_path(scratch, "archivos_precio_brent"))
+    assert ingest.load_feed(bad.unionByName(good), "precio_brent", scratch).rejected.isEmpty() and len(verdicts()) == 1
+    grown = landed(spark, "precio_brent", "b.csv", 2, ["2020-01-02,5", "2020-01-03,6"])
+    assert ingest.load_feed(bad.unionByName(grown), "precio_brent", scratch).published.rows == 2 and len(verdicts()) == 2
+
+
+def test_an_emission_reads_only_batches_with_its_lines(spark, scratch, monkeypatch):
+    state, read = ingest_stream.IngestState(spark, scratch), []
+    plain = ingest_stream.IngestState.read
+    monkeypatch.setattr(ingest_stream.IngestState, "read", lambda self, kind, batches: read.append((kind, sorted(batches))) or plain(self, kind, batches))
+    for day in range(1, 5):
+        lines = landed(spark, "precios_surtidor", f"{day}.csv", day, [station(day)])
+        ingest_stream.process_batch(state, lines, ingest_stream.batch_key(day))
+    assert read == [("landing", [ingest_stream.batch_key(day)]) for day in (1, 2, 3)]
+    assert sorted(r.idempresa for r in state.output().collect()) == [1, 2, 3]
