@@ -36,15 +36,15 @@ MOST_PARTS = 1 << 18
 class Repeats:
     """What counts as a repeat, and what happens to it.
 
-    ``units`` splits texts; ``run`` is the number of units that must repeat;
-    ``anchors`` returns the position and hash of the anchors of a block, and
+    ``units`` splits texts; ``runs`` returns start, end and hash of every run
+    whose repeats count, those of one length in order; ``anchors`` returns the position and hash of the anchors of a block, and
     ``reach`` how many units before an anchor a run may start.  With
     ``keep_first`` the occurrence with the smallest document id stays.
     """
 
     units: Callable[[pa.ChunkedArray], Sequences]
     separator: str
-    run: int
+    runs: Callable[[Sequences], tuple[np.ndarray, np.ndarray, np.ndarray]]
     anchors: Callable[[Sequences], tuple[np.ndarray, np.ndarray]]
     reach: int
     keep_first: bool
@@ -125,12 +125,12 @@ class _Block:
         marks = np.zeros(n + 1, np.int64)
         np.add.at(marks, np.maximum(near - self.rule.reach, 0), 1)
         np.add.at(marks, near + 1, -1)
-        starts, whole = self.seqs.runs(self.rule.run)
+        starts, _, whole = self.rule.runs(self.seqs)
         chosen = np.cumsum(marks)[starts] > 0
         return starts[chosen], whole[chosen]
 
     def cut(self, elsewhere: np.ndarray) -> pa.Table:
-        at, hashes = self.seqs.runs(self.rule.run)
+        at, ends, hashes = self.rule.runs(self.seqs)
         repeat = np.isin(hashes, elsewhere)
         if self.rule.keep_first:
             later = np.ones(len(hashes), bool)
@@ -140,7 +140,7 @@ class _Block:
             repeat |= _repeated(hashes)
         marks = np.zeros(len(self.seqs.hashes) + 1, np.int64)
         np.add.at(marks, at[repeat], 1)
-        np.add.at(marks, at[repeat] + self.rule.run, -1)
+        np.add.at(marks, ends[repeat], -1)
         keep = np.cumsum(marks)[:-1] == 0
         kept = np.concatenate([[0], np.cumsum(keep)])[self.seqs.starts]
         counts = self.seqs.counts

@@ -43,7 +43,11 @@ def remove_repeated_passages(docs: DataFrame, run: int = 35, id_col: str = "doc_
         chosen = sampled[inside % period]
         return at[chosen], hashes[chosen]
 
-    rule = Repeats(words, " ", run, anchors, reach=period - 1, keep_first=False)
+    def runs(seqs: Sequences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        at, hashes = seqs.runs(run)
+        return at, at + run, hashes
+
+    rule = Repeats(words, " ", runs, anchors, reach=period - 1, keep_first=False)
     return without_repeats(docs, rule, id_col, text_col).withColumnRenamed("n_units", "n_words")
 
 

@@ -1,6 +1,8 @@
 """Exact, near, passage, line and vector duplicates against plain readings of small tables."""
 
 import collections
+import itertools
+import re
 
 import numpy as np
 import pytest
@@ -60,13 +62,25 @@ def test_repeated_lines(docs):
     seen, got = set(), {r.doc_id: r.kept_text for r in line_dedup.remove_repeated_lines(docs).collect()}
     for i, text, *_ in corpus():
         lines, gone = (text or "").split("\n"), set()
-        for s in range(len(lines) - 2):
-            if (run := tuple(lines[s:s + 3])) in seen:
-                gone |= {s, s + 1, s + 2}
-            seen.add(run)
+        for s, n in itertools.product(range(len(lines)), (1, 2, 3)):
+            run = tuple(lines[s:s + n])
+            if len(run) == n and (n == 3 or len(re.findall(r"[^\W\d_]{2,}", " ".join(run))) >= 5):
+                if run in seen:
+                    gone |= set(range(s, s + n))
+                seen.add(run)
         assert got[i] == "\n".join(x for j, x in enumerate(lines) if j not in gone)
 
 
+def test_short_passages_of_many_words(spark):
+    notice, han = "This text may be copied by anyone.", "本文可以自由复制"
+    texts = [f"one\n{notice}\ntwo", f"three\n{notice}\nfour", notice, f"Yes.\n{han}", f"Yes.\nNo.\n{han}",
+             "may be copied\nby all\nsix", "seven\nmay be copied\nby all"]
+    rows = spark.createDataFrame([(i, t, None, 0) for i, t in enumerate(texts)], SCHEMA).repartition(3)
+    got = {r.doc_id: (r.n_removed, r.kept_text) for r in line_dedup.remove_repeated_lines(rows).collect()}
+    assert got == {0: (0, texts[0]), 1: (1, "three\nfour"), 2: (1, ""), 3: (0, texts[3]), 4: (1, "Yes.\nNo."),
+                   5: (0, texts[5]), 6: (2, "seven")}
+
+
 @pytest.mark.parametrize("tile", [1024, 4])
 def test_similar_texts(docs, monkeypatch, tile):
     monkeypatch.setattr(near_dedup, "TILE_TEXTS", tile)
