@@ -4,24 +4,23 @@ Three patterns find assignments, access keys and hexadecimal strings.  Of all
 other long tokens the encoding is inferred from the characters they use, and
 three tests ask how odd the token would be as a random string in it: the
 chi-squared test of uniform characters, the runs test of the lower and upper half
-of the alphabet, and the correlation of neighbours.  Their joint probability is
-spread evenly for random strings and close to 0 for ordinary ones, so the tokens
-above one half tell how many random ones there are in all.  The limit from which
-tokens are reported is the lowest at which ordinary ones make up no more than an
-accepted share.  It is found for each class of lengths, since longer tokens are
-tested more sharply.
+of the alphabet, and the correlation of neighbours.  Those that pass are weighed
+against ordinary tokens: how many times likelier are their pairs of characters in
+a random string than in names and paths?  An ordinary token reaches a ratio of r
+with a probability of 1/r at most, so the ratio that keeps mistakes below an
+accepted share follows from the number of tokens, and a single random token among
+millions is found like one of many.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuenca.llm.ordinary import CHARACTERS, half_bits
 from cuenca.llm.storage import documents, staged
 
 # kind: pattern, group whose length counts, its least length.  Kinds are reported in this order.
@@ -35,7 +34,8 @@ DIGITS, LOWER, UPPER = string.digits, string.ascii_lowercase, string.ascii_upper
 # Characters of each encoding, from the narrowest on.
 ENCODINGS = [DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER,
              DIGITS + UPPER + LOWER, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_"]
-HALF = 3  # oddities below this are probabilities above one half
+LEAST_PROBABILITY = 0.001  # of a random string to look as odd as a token that is still taken for one
+MOST_BITS = 200  # enough for any number of tokens
 KINDS_OF_CHARACTER = ("[a-z]", "[A-Z]", "[0-9]")
 
 
@@ -57,13 +57,14 @@ def find_spans(text: Column, kind: str, pattern: str, group: int, least: int) ->
     return F.when(text.rlike(pattern if kind != "hex" else r"[0-9a-f]{16}"), spans).otherwise(none)
 
 
-def oddities(tokens: Column) -> Column:
-    """Spans with class and oddity instead of token; those without an encoding are left out.
+def random_looking(tokens: Column) -> Column:
+    """The spans that pass for random strings, with bits instead of token.
 
-    class is the binary logarithm of the token's length.  oddity is -10 times
-    the decimal logarithm of the probability that a random string of the same
-    encoding looks as odd, both rounded down.
+    bits is the binary logarithm, rounded down, of how many times likelier the
+    token is as a random string of its encoding than as an ordinary token.
     """
+    costs = F.lit(half_bits())
+
     def coded(t: Column) -> Column:
         body = F.rtrim(t["token"], F.lit("="))
         return t.withField("body", body).withField(
@@ -89,16 +90,22 @@ def oddities(tokens: Column) -> Column:
         serial = product / F.sqrt(n - 1) / ((k * k - 1) / 12)
         return t.withField("z2", uniform * uniform + runs * runs + serial * serial)
 
-    def judged(t: Column) -> Column:
+    def likely(t: Column) -> Column:
         # The upper tail of the chi-squared distribution with three degrees of freedom, to within a few per cent.
         z = F.sqrt(t["z2"])
         tail = F.exp(-0.717 * z - 0.416 * t["z2"]) + math.sqrt(2 / math.pi) * z * F.exp(-t["z2"] / 2)
-        return F.struct(t["kind"], t["start"], t["end"], F.floor(F.log2(t["n"])).alias("class"),
-                        F.floor(-10 * F.log10(F.least(F.greatest(tail, F.lit(1e-300)), F.lit(1.0)))).alias("oddity"))
+        return tail >= LEAST_PROBABILITY
+
+    def weighed(t: Column) -> Column:
+        at = F.transform(F.split(t["body"], ""), lambda c: F.instr(F.lit(CHARACTERS), c) - 1)
+        pairs = F.zip_with(F.slice(at, 1, F.size(at) - 1), F.slice(at, 2, F.size(at) - 1), lambda a, b: a * len(CHARACTERS) + b)
+        ordinary = F.aggregate(pairs, F.lit(0), lambda s, p: s + F.get(costs, p)) / 2
+        bits = F.floor(ordinary - (t["n"] - 1) * F.log2(t["k"]))
+        return F.struct(t["kind"], t["start"], t["end"], F.least(bits, F.lit(MOST_BITS)).cast("int").alias("bits"))
 
     mixed = lambda t: sum(t["token"].rlike(k).cast("int") for k in KINDS_OF_CHARACTER) >= 2
     known = F.filter(F.transform(F.filter(tokens, mixed), coded), lambda t: t["alphabet"].isNotNull())
-    return F.transform(F.transform(F.transform(known, spelled), tested), judged)
+    return F.transform(F.filter(F.transform(F.transform(known, spelled), tested), likely), weighed)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mistaken: float = 0.1) -> DataFrame:
@@ -115,31 +122,32 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     apart = F.filter("tokens", lambda t: ~F.exists("formed", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     found = docs.select(F.col(id_col).alias("id"), formed.alias("formed"), tokens.alias("tokens"))
     found = staged(found.select("id", F.transform("formed", lambda s: s.dropFields("token")).alias("formed"),
-                                oddities(apart).alias("tokens")))
+                                F.size(apart).alias("tested"), random_looking(apart).alias("tokens")))
 
-    limits = random_up_to(found.select(F.explode("tokens").alias("t")).select("t.*"), mistaken)
-    random = F.filter("tokens", lambda t: reduce(
-        or_, ((t["class"] == c) & (t["oddity"] <= o) for c, o in limits.items()), F.lit(False)))
+    least = least_bits(found, mistaken)
+    random = F.filter("tokens", lambda t: t["bits"] >= least)
     order = {kind: i for i, kind in enumerate([*FORMS, "random"])}
     ranks = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
-    spans = F.array_sort(F.transform(F.concat("formed", F.transform(random, lambda t: t.dropFields("class", "oddity"))),
+    spans = F.array_sort(F.transform(F.concat("formed", F.transform(random, lambda t: t.dropFields("bits"))),
                                      lambda s: F.struct(s["start"].alias("start"), ranks[s["kind"]].alias("rank"),
                                                         s["end"].alias("end"), s["kind"].alias("kind"))))
     return found.select(F.col("id").alias(id_col), F.transform(
         spans, lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("secrets"))
 
 
-def random_up_to(tokens: DataFrame, mistaken: float) -> dict[int, int]:
-    """The highest oddity that is reported, by class of lengths.
+def least_bits(found: DataFrame, mistaken: float) -> int:
+    """The fewest bits from which tokens are reported, so that at most the share ``mistaken`` of them is ordinary.
 
-    ``tokens`` has class and oddity; a class has at most 3001 different ones.
+    ``found`` has tested, the number of tokens in each text, and tokens, those that look random.
     """
-    counts = tokens.groupBy("class", "oddity").count().selectExpr(
-        "class", "oddity", "sum(count) over (partition by class order by oddity) as reported",
-        f"2 * sum(if(oddity < {HALF}, count, 0)) over (partition by class) as random")
-    expected = F.col("random") * (1 - F.pow(F.lit(10.0), -(F.col("oddity") + 1) / 10))
-    limits = counts.where(expected >= (1 - mistaken) * F.col("reported")).groupBy("class").agg(F.max("oddity"))
-    return {int(c): int(o) for c, o in limits.collect()}  # classes are logarithms: a few dozen at most
+    tested = found.agg(F.sum("tested")).first()[0] or 0
+    counts = found.select(F.explode("tokens.bits").alias("bits")).where("bits > 0").groupBy("bits").count().collect()
+    least, reported = MOST_BITS + 1, 0
+    for bits, count in sorted(counts, reverse=True):  # MOST_BITS rows at most
+        reported += count
+        if 2.0 ** bits * reported * mistaken >= tested:
+            least = bits
+    return least
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
