@@ -29,7 +29,9 @@ FORMS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]+", 0, 16),
 }
-TOKEN = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+# Tokens of each set of separators, and what they must contain.  A key in a path or behind a name is
+# thus tested on its own as well as with what surrounds it.
+TOKENS = [(r"[A-Za-z0-9]{20,}={0,2}", "[A-Za-z0-9]"), (r"[A-Za-z0-9+/]{20,}={0,2}", "[+/]"), (r"[A-Za-z0-9_-]{20,}={0,2}", "[_-]")]
 DIGITS, LOWER, UPPER = string.digits, string.ascii_lowercase, string.ascii_uppercase
 # Characters of each encoding, from the narrowest on.
 ENCODINGS = [DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER,
@@ -118,23 +120,34 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     formed = F.concat(*[find_spans(text, kind, *form) for kind, form in FORMS.items()])
-    tokens = find_spans(text, "random", TOKEN, 0, 20)
+    tokens = F.concat(*[F.filter(find_spans(text, "random", pattern, 0, 20), lambda t: t["token"].rlike(part))
+                        for pattern, part in TOKENS])
     apart = F.filter("tokens", lambda t: ~F.exists("formed", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     found = docs.select(F.col(id_col).alias("id"), formed.alias("formed"), tokens.alias("tokens"))
     found = staged(found.select("id", F.transform("formed", lambda s: s.dropFields("token")).alias("formed"),
                                 F.size(apart).alias("tested"), random_looking(apart).alias("tokens")))
 
     least = least_bits(found, mistaken)
-    random = F.filter("tokens", lambda t: t["bits"] >= least)
+    random = without_overlaps(F.filter("tokens", lambda t: t["bits"] >= least))
     order = {kind: i for i, kind in enumerate([*FORMS, "random"])}
     ranks = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
-    spans = F.array_sort(F.transform(F.concat("formed", F.transform(random, lambda t: t.dropFields("bits"))),
+    spans = F.array_sort(F.transform(F.concat("formed", random),
                                      lambda s: F.struct(s["start"].alias("start"), ranks[s["kind"]].alias("rank"),
                                                         s["end"].alias("end"), s["kind"].alias("kind"))))
     return found.select(F.col("id").alias(id_col), F.transform(
         spans, lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("secrets"))
 
 
+def without_overlaps(tokens: Column) -> Column:
+    """Of tokens that overlap, the one with the most bits."""
+    ranked = F.array_sort(F.transform(tokens, lambda t: F.struct(
+        (-t["bits"]).alias("rank"), t["start"].alias("start"), t["end"].alias("end"), t["kind"].alias("kind"))))
+    spans = F.transform(ranked, lambda t: F.struct(t["kind"], t["start"], t["end"]))
+    overlap = lambda chosen, t: F.exists(chosen, lambda c: (c["start"] < t["end"]) & (t["start"] < c["end"]))
+    return F.aggregate(spans, F.array().cast("array<struct<kind:string,start:int,end:int>>"),
+                       lambda chosen, t: F.when(overlap(chosen, t), chosen).otherwise(F.array_append(chosen, t)))
+
+
 def least_bits(found: DataFrame, mistaken: float) -> int:
     """The fewest bits from which tokens are reported, so that at most the share ``mistaken`` of them is ordinary.
 
