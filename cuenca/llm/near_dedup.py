@@ -1,10 +1,9 @@
-"""Join documents whose sets of word n-grams are similar, with a MinHash LSH forest.
+"""Join documents whose sets of word n-grams are similar, with banded MinHash signatures.
 
-Every text gets one signature per tree.  Two texts are compared if they agree on
-a prefix of a signature in any tree.  Prefixes start at full length and are
-shortened until two texts at the similarity limit meet with the target
-probability; shorter ones would only add comparisons.  Grouping by prefix finds
-the same neighbours as walking each tree's sorted signatures.
+Every text gets a signature of one band, here called a prefix, for each tree.  Two
+texts are compared if they agree on a band in any tree.  All bands have the same
+length: the longest with which two texts at the similarity limit meet with the
+target probability, since shorter ones would only add comparisons.
 
 Texts with the same words count as one throughout, so a group of copies never
 meets itself.  Texts that share a prefix are compared exactly, in tiles of
