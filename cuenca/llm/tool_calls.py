@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from cuenca.llm.storage import staged
 
@@ -34,9 +35,11 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]],
 
     Sorting a conversation by order_turn and order_step puts every call behind
     those whose results its arguments cite, even if the log has them the other
-    way round.  Both are null for calls that cite each other in a circle, or in
-    a backward chain of over ``longest_chain`` calls.  A call without id is known
-    by its turn and place.  Null turns come first, an empty table gives an
+    way round.  Both are null for calls that cite each other in a circle and for
+    those behind one.  Backward chains of up to ``longest_chain`` calls are
+    ordered in all conversations at once; a conversation with a longer one is
+    ordered by one task, which holds its ids.  A call without id is known by its
+    turn and place.  Null turns come first, an empty table gives an
     empty one, and other columns of ``messages`` are ignored.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
@@ -74,20 +77,57 @@ def call_order(calls: DataFrame, key: list[str], longest_chain: int) -> DataFram
 
     A call stands at its own turn unless it cites one that stands later; then it
     follows that one by a step.  Logs in order are done after one look.
+    Conversations that still move after ``longest_chain`` looks have a longer
+    chain or a circle, and are ordered one by one.
     """
     scope, name = key
     places = staged(calls.select(*key, F.struct(F.col("turn"), F.lit(0).alias("step")).alias("place"), F.lit(False).alias("moved")))
     needs = staged(calls.select(*key, F.explode("cited").alias("needed")))
-    for _ in range(2 * longest_chain):  # a circle never settles and leaves every chain behind
+    for _ in range(longest_chain + 1):  # the last look finds that nothing moves
         ahead = places.select(scope, F.col(name).alias("needed"), F.struct(
             F.col("place.turn"), (F.col("place.step") + 1).alias("step")).alias("least"))
         least = needs.join(ahead, [scope, "needed"]).groupBy(*key).agg(F.max("least").alias("least"))
         places = staged(places.join(least, key, "left").select(
             *key, F.greatest("place", "least").alias("place"), F.coalesce(F.col("least") > F.col("place"), F.lit(False)).alias("moved")))
         if places.where("moved").isEmpty():
-            break
-    settled = F.when(~F.col("moved") & (F.col("place.step") <= longest_chain), F.col("place"))
-    return places.select(*key, settled["turn"].alias("order_turn"), settled["step"].alias("order_step"))
+            return places.select(*key, F.col("place.turn").alias("order_turn"), F.col("place.step").alias("order_step"))
+    moving = places.where("moved").select(scope).distinct()
+    settled = places.join(moving, scope, "left_anti").select(
+        *key, F.col("place.turn").alias("order_turn"), F.col("place.step").alias("order_step"))
+    schema = StructType([*calls.select(*key).schema, StructField("order_turn", LongType()), StructField("order_step", IntegerType())])
+    rest = calls.select(*key, "turn", "cited").join(moving, scope, "left_semi")
+    return settled.unionByName(rest.groupBy(scope).applyInArrow(_conversation_order(name, schema.names), schema))
+
+
+def ordered(turns: Mapping[str, int], cited: Mapping[str, Iterable[str]]) -> dict[str, tuple[int, int]]:
+    """Turn and step of each call of one conversation, without those in or behind a circle."""
+    waits = {call: {c for c in cited[call] if c in turns} for call in turns}
+    citing: dict[str, list[str]] = {}
+    for call, needs in waits.items():
+        for need in needs:
+            citing.setdefault(need, []).append(call)
+    missing = {call: len(needs) for call, needs in waits.items()}
+    places = {call: (turn, 0) for call, turn in turns.items()}
+    ready = [call for call, n in missing.items() if not n]
+    for call in ready:  # grows as calls have all they need
+        turn, step = places[call]
+        for later in citing.get(call, ()):
+            places[later] = max(places[later], (turn, step + 1))
+            missing[later] -= 1
+            if not missing[later]:
+                ready.append(later)
+    return {call: places[call] for call in ready}
+
+
+def _conversation_order(name: str, columns: list[str]):
+    def order(calls: pa.Table) -> pa.Table:
+        ids = calls[name].to_pylist()
+        places = ordered(dict(zip(ids, calls["turn"].to_pylist())), dict(zip(ids, calls["cited"].to_pylist())))
+        found = [places.get(i, (None, None)) for i in ids]
+        return pa.table([calls[columns[0]], calls[name], pa.array([p[0] for p in found], pa.int64()),
+                         pa.array([p[1] for p in found], pa.int32())], columns)
+
+    return order
 
 
 def misfit(value: Any, schema: Mapping[str, Any], at: str = "arguments") -> str | None:
