@@ -27,8 +27,8 @@ from cuenca.llm.tokens import Words, hashed, split_words
 
 GAPS, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 UNKNOWN = "und"                      # the language of texts that state none
-BATCH_BYTES = 8 << 20
-HASHES_AT_ONCE = 8 << 20             # held by a task before it sends them on
+BATCH_BYTES = 4 << 20
+HASHES_AT_ONCE = 3 << 20             # held by a task before it sends them on
 KEY_BITS = 32                        # of a hash within its part
 # Bits of the filter: one for every 32 bytes of text, at least and at most so many.  Once the largest
 # filter, of 256 MB, is full, it lets rare phrases pass to the exact count, which drops them.
