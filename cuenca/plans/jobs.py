@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cuenca.operators.quality import check_not_null, check_unique, test_results
 from cuenca.operators.streaks import streak_variation as streak_scan
-from cuenca.plans import dims, marts, panels, reports, staging
+from cuenca.plans import dims, marts, panels, prices, reports, staging
 from cuenca.sources.tables import RawTables
 
 
@@ -242,3 +242,20 @@ def rezago_reporte(spark: SparkSession, base: str) -> DataFrame:
 def precio_vigente_provincia(spark: SparkSession, base: str) -> DataFrame:
     raw = RawTables(spark, base)
     return panels.precio_vigente_provincia(raw("precios_surtidor"), raw("provincias"))
+
+
+# ------------------------------------------------- prices in force, time and place
+def precio_en_vigor_diario(spark: SparkSession, base: str) -> DataFrame:
+    return prices.precio_en_vigor_diario(_history(spark, base))
+
+
+def traslado_brent_surtidor(spark: SparkSession, base: str) -> DataFrame:
+    return prices.traslado_brent_surtidor(_history(spark, base), RawTables(spark, base)("precio_brent"))
+
+
+def brecha_precio_5km(spark: SparkSession, base: str) -> DataFrame:
+    return prices.brecha_precio_5km(RawTables(spark, base)("precios_surtidor"))
+
+
+def liderazgo_precios_bandera(spark: SparkSession, base: str) -> DataFrame:
+    return prices.liderazgo_precios_bandera(_history(spark, base))
