@@ -3,7 +3,8 @@
 1. Reload the four daily feeds from their landed downloads (the newest
    accepted download of each becomes the raw table; newly rejected files are
    reported, and files judged before are not parsed again), and run the one-time historical backfill if it has never
-   completed.
+   completed.  Reports of the current board that the history lacks are added to
+   a table that begins with it, so that monthly prices advance with each board.
 2. Rebuild staging (lazy views over the new raw tables) and all ten fact
    tables; each fact table is published as a new version and read back, so
    later tables reuse it instead of recomputing its lineage.
@@ -16,7 +17,6 @@ Everything is written under a warehouse folder with one sub-folder per layer
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from functools import reduce
 
@@ -26,15 +26,14 @@ from pyspark.sql import types as T
 
 from cuenca.operators.quality import test_results
 from cuenca.plans import dims, marts, staging
+from cuenca.plans.history import UPDATED, update_history
 from cuenca.plans.ingest import BACKFILL_FEED, DAILY_FEEDS, load_feed
-from cuenca.session import checkpoint_root
+from cuenca.session import default_warehouse
 from cuenca.sources import publish
-from cuenca.sources.tables import RawTables, table_path
+from cuenca.sources.tables import RawTables, table_folders, table_path
 
 log = logging.getLogger(__name__)
 
-WAREHOUSE_CONF = "spark.cuenca.warehouse"
-
 REPORT_SCHEMA = T.StructType([
     T.StructField("capa", T.StringType()), T.StructField("tabla", T.StringType()),
     T.StructField("version", T.StringType()), T.StructField("filas", T.LongType()),
@@ -42,16 +41,6 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def default_warehouse(spark: SparkSession, base: str) -> str:
-    """``spark.cuenca.warehouse`` if set, else a folder under the cluster's
-    shared checkpoint folder, one per source folder."""
-    configured = spark.conf.get(WAREHOUSE_CONF, None)
-    if configured:
-        return configured.rstrip("/")
-    source = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/cuenca-warehouse/{source}"
-
-
 def _publish_and_read(df: DataFrame, root: str, report: list, layer: str, name: str) -> DataFrame:
     done = publish.publish(df, root)
     report.append((layer, name, done.version, done.rows, None))
@@ -95,6 +84,8 @@ def refresh_marts(spark: SparkSession, raw_base: str, marts_base: str, report: l
     there = lambda name: publish.is_published(spark, table_path(raw_base, name))
     tables = {}
     for name, build, source in STAGING:
+        if source == "precios_historicos_raw" and there(UPDATED):
+            source = UPDATED
         if there(source):
             tables[name] = build(raw(source))
             tables[name].createOrReplaceTempView(name)
@@ -128,6 +119,12 @@ def run_refresh(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFr
         elif not publish.is_published(spark, table_path(raw_base, load.table)):
             report.append(("raw", load.table, None, None, f"missing: feed {feed} has no accepted download yet"))
 
+    prices = ["precios_historicos_raw", "precios_surtidor"]
+    if all(publish.is_published(spark, table_path(raw_base, name)) for name in prices):
+        done = update_history(*[RawTables(spark, raw_base)(name) for name in prices], table_path(raw_base, UPDATED),
+                              table_folders(spark, raw_base, "precios_historicos_raw"))
+        report.append(("raw", UPDATED, done.version, done.rows, "reports added from the current board"))
+
     facts = refresh_marts(spark, raw_base, marts_base, report)
     tested = [test_results(facts[name], key, name) for name, key in KEYED.items() if name in facts]
     if tested:

@@ -59,6 +59,7 @@ RAW_TABLES: dict[str, list[tuple[str, T.DataType]]] = {
     "precio_brent": BRENT,
     "precios_surtidor": PRECIOS_SURTIDOR,
     "precios_historicos_raw": PRECIOS_HISTORICOS,
+    "precios_historicos_actualizado": PRECIOS_HISTORICOS,
     "provincias": PROVINCIAS,
     "lineas_csv": LINEAS_CSV,
 }

@@ -9,6 +9,8 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,26 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in columns])
 
 
+def table_folders(spark: SparkSession, base: str, name: str) -> list[str]:
+    """The folders or files that hold the rows of raw table ``name``."""
+    path = table_path(base, name)
+    return publish.version_folders(spark, path) if publish.is_published(spark, path) else [path]
+
+
+def source_state(spark: SparkSession, base: str, name: str) -> str:
+    """A short text that changes whenever the files of raw table ``name`` do."""
+    path = table_path(base, name)
+    version = publish.current_version(spark, path)
+    if version is not None:
+        return version
+    fs, hpath = publish._hadoop_path(spark, path)
+    files, seen = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        file = files.next()
+        seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode("utf-8")).hexdigest()[:16]
+
+
 def stream_source(spark: SparkSession, base: str, name: str) -> tuple[str, str | None]:
     """Folder and file-name filter to stream raw table ``name`` from: the
     table's own folder, or the base folder filtered to the table's file.  Of a
