@@ -16,25 +16,27 @@ from pyspark.sql import functions as F
 _PART, _LEFT, _RIGHT, _TIME = "_asof_part", "_asof_left", "_asof_right", "_asof_time"
 
 
-def carry_last(df: DataFrame, value: str, order: Sequence[Column], out: str, by: Sequence[str] = (),
-               chunk: Column | None = None, descending: bool = False) -> DataFrame:
-    """Add ``out``: the last non-NULL ``value`` among the rows before, in ``order``, of the same series.
+def carry_last(df: DataFrame, value: str, time: str, out: str, by: Sequence[str] = (), chunk: Callable[[Column], Column] = F.year,
+               ties: Sequence[Column] = (), descending: bool = False) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` among the earlier rows of the same series, or later ones if ``descending``.
 
-    NULL members of ``by`` are equal.  ``chunk`` must not decrease along the
-    order, or not increase if it is ``descending``.
+    Rows are ordered by ``time``, then by ``ties``.  NULL members of ``by`` are
+    equal.  Times must not be NULL; ``chunk`` must not decrease with time.  If
+    ``df`` has no other columns than those named, it is shuffled once.
     """
     series = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
-    rows = df.withColumn(_PART, F.struct(series.alias("series"), (F.lit(0) if chunk is None else chunk).alias("chunk")))
-    local = Window.partitionBy(_PART).orderBy(*order)
-    rows = rows.withColumns({"_at": F.row_number().over(local),
-                             "_near": F.last(value, ignorenulls=True).over(local.rowsBetween(Window.unboundedPreceding, -1))})
-
-    ends = rows.groupBy(_PART).agg(F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col("_at"))).alias("_end"))
-    sequence = F.desc("_chunk") if descending else F.asc("_chunk")
-    across = Window.partitionBy("_series").orderBy(sequence).rowsBetween(Window.unboundedPreceding, -1)
+    others = [c for c in df.columns if c not in by]
+    rows = df.select(F.struct(series.alias("series"), chunk(F.col(time)).alias("chunk")).alias(_PART), *others)
+    towards, last_by = (F.desc, F.min_by) if descending else (F.asc, F.max_by)
+    local = Window.partitionBy(_PART).orderBy(towards(time), *ties).rowsBetween(Window.unboundedPreceding, -1)
+    near = rows.withColumn("_near", F.last(value, ignorenulls=True).over(local))
+
+    ends = rows.groupBy(_PART).agg(last_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(time))).alias("_end"))
+    across = Window.partitionBy("_series").orderBy(towards("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
     far = (ends.withColumns({"_series": F.col(_PART)["series"], "_chunk": F.col(_PART)["chunk"]})
            .select(_PART, F.last("_end", ignorenulls=True).over(across).alias("_far")))
-    return rows.join(far, _PART).withColumn(out, F.coalesce("_near", "_far")).drop(_PART, "_at", "_near", "_far")
+    return near.join(far, _PART).select(*[F.col(f"{_PART}.series.{c}").alias(c) for c in by], *others,
+                                        F.coalesce("_near", "_far").alias(out))
 
 
 def as_of_join(left: DataFrame, right: DataFrame, left_time: str, right_time: str, by: Sequence[str] = (),
@@ -54,6 +56,6 @@ def as_of_join(left: DataFrame, right: DataFrame, left_time: str, right_time: st
     known = right.select(*keys, F.col(right_time).alias(_TIME),
                          F.lit(None).cast(asked.schema[_LEFT].dataType).alias(_LEFT), F.struct(*added).alias(_RIGHT))
     # At equal times, rows of ``right`` come first, so that they count, or last with ``after``.
-    order = [F.desc(_TIME), F.col(_LEFT).isNull()] if after else [F.asc(_TIME), F.col(_LEFT).isNotNull()]
-    both = carry_last(asked.unionByName(known), _RIGHT, order, "_found", by, chunk(F.col(_TIME)), descending=after)
+    first = F.col(_LEFT).isNull() if after else F.col(_LEFT).isNotNull()
+    both = carry_last(asked.unionByName(known), _RIGHT, _TIME, "_found", by, chunk, [first], descending=after)
     return both.where(F.col(_LEFT).isNotNull()).select(f"{_LEFT}.*", *[F.col(f"_found.{c}").alias(c) for c in added])

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuenca.functions.expressions import title_case
 from cuenca.operators.joins import broadcast_if_small
+from cuenca.operators.similar import close_texts
+from cuenca.plans.staging import in_year_range
 
 # Accented letters folded to their plain letter when matching province
 # names (upper case only: names are upper-cased before folding).
@@ -69,3 +72,43 @@ def normalize_province(spellings: DataFrame, catalogue: DataFrame) -> DataFrame:
         "provincia_original", F.col("_id").alias("idprovincia"),
         F.coalesce(F.col("_name"), F.col("provincia_original")).alias("provincia"),
         F.col("n_filas").cast("bigint"))
+
+
+def dim_estacion(raw_prices: DataFrame, raw_hist: DataFrame) -> DataFrame:
+    """Every station that the board or the trusted history places on the map, with what was last known of it.
+
+    A station is a firm's id at exact coordinates.  Each text is its latest known
+    one, whatever the others were at that time.
+    """
+    texts = ["empresa", "empresabandera", "direccion", "localidad", "provincia"]
+    seen = lambda raw, on_board: raw.where("latitud is not null and longitud is not null").select(
+        "idempresa", "latitud", "longitud", "fecha_vigencia", *texts[:-1], title_case("provincia").alias("provincia"), F.lit(on_board).alias("en_tablero"))
+    # A struct is compared field by field, and NULL comes first.
+    latest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct("fecha_vigencia", c)))[c].alias("bandera" if c == "empresabandera" else c)
+    return (seen(raw_prices, True).unionByName(seen(raw_hist.where(in_year_range()), False))
+            .groupBy("idempresa", "latitud", "longitud")
+            .agg(*[latest(c) for c in texts], F.min("fecha_vigencia").alias("primera_vigencia"),
+                 F.max("fecha_vigencia").alias("ultima_vigencia"), F.max("en_tablero").alias("en_tablero")))
+
+
+def fold_firm(c: Column) -> Column:
+    """Matching form of a firm's name: upper case, without accents, letters and digits only."""
+    plain = F.translate(F.upper(c), ACCENTED, PLAIN)
+    return F.regexp_replace(plain, r"[^\p{L}\p{N}]", "")
+
+
+def empresas_nombres_parecidos(names: DataFrame, edits: int = 2) -> DataFrame:
+    """Pairs of spellings in the column ``empresa`` whose folded names are at most ``edits`` apart.
+
+    Rows are counted per spelling first, so the comparison only grows with the
+    number of different names.
+    """
+    spellings = (names.where("empresa is not null").groupBy("empresa").agg(F.count("*").alias("filas"))
+                 .withColumn("nombre", fold_firm(F.col("empresa"))).where("nombre != ''"))
+    folded = spellings.select("nombre").distinct()
+    close = close_texts(folded, "nombre", edits)
+    same = folded.select(F.col("nombre").alias("a"), F.col("nombre").alias("b"), F.lit(0).cast("long").alias("distancia"))
+    pairs = close.union(close.select("b", "a", "distancia")).union(same)
+    side = lambda name, key: spellings.select(F.col("nombre").alias(key), F.col("empresa").alias(f"empresa_{name}"), F.col("filas").alias(f"filas_{name}"))
+    return (pairs.join(side("a", "a"), "a").join(side("b", "b"), "b").where("empresa_a < empresa_b")
+            .select("empresa_a", "empresa_b", "distancia", "filas_a", "filas_b"))

@@ -14,9 +14,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cuenca.functions.expressions import finite_number, month_from_text
 from cuenca.sources import publish
-from cuenca.sources.csv_lines import ParsedFeed, infer_column_types, join_by_file, parse_landed
+from cuenca.sources.csv_lines import ParsedFeed, infer_column_types, join_by_file, parse_as, parse_landed
 from cuenca.sources.schemas import FEEDS
 from cuenca.sources.tables import RawTables, table_path
 
@@ -77,6 +79,32 @@ def load_row_counts(spark: SparkSession, base: str) -> DataFrame:
         F.when(F.col("well_formed"), F.col("records")).otherwise(F.lit(0)).cast("bigint").alias("filas"))
 
 
+def feed_freshness(lines: DataFrame) -> DataFrame:
+    """Per feed: its downloads, the latest and the latest accepted one, and how old the newest data in them is.
+
+    A well-formed file is accepted here whatever its values; dates that can't be
+    read are passed over.
+    """
+    parsed = parse_landed(lines, None, [(c, T.StringType()) for c in ["observation_date", "DCOILBRENTEU", "indice_tiempo", "fecha_vigencia"]])
+    day = F.when(finite_number("DCOILBRENTEU").isNotNull(), parse_as(F.col("observation_date"), T.DateType()))
+    newest = parsed.records.groupBy("archivo").agg(
+        F.max(day).alias("dia"), F.max(month_from_text("indice_tiempo")).alias("mes"),
+        F.max(parse_as(F.col("fecha_vigencia"), T.TimestampNTZType()).cast("date")).alias("vigencia"))
+    newest_of = (F.when(F.col("feed") == "precio_brent", F.col("dia"))
+                 .when(F.col("feed").isin("produccion", "produccion_empresa"), F.col("mes")).otherwise(F.col("vigencia")))
+    accepted = lambda c: F.max(F.when(F.col("well_formed"), c))
+    return (parsed.files.join(newest, "archivo", "left").groupBy("feed")
+            .agg(F.count("*").alias("n_descargas"), F.count_if(~F.col("well_formed")).alias("n_rechazadas"),
+                 F.max("descargado").alias("ultima_descarga"), accepted(F.col("descargado")).alias("ultima_aceptada"),
+                 accepted(newest_of).alias("ultimo_dato"))
+            .withColumn("dias_atraso", F.datediff(F.to_date("ultima_aceptada"), "ultimo_dato").cast("long")))
+
+
+def frescura_fuentes(spark: SparkSession, base: str) -> DataFrame:
+    """How fresh every landed feed is."""
+    return feed_freshness(_lines(spark, base))
+
+
 @dataclass(frozen=True)
 class FeedLoad:
     """What one load did; ``rejected`` has archivo and reason of files judged for the first time."""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from cuenca.operators.quality import check_not_null, check_unique, test_results
 from cuenca.operators.streaks import streak_variation as streak_scan
 from cuenca.plans import dims, marts, panels, prices, reports, staging
+from cuenca.session import default_warehouse
+from cuenca.sources import publish
 from cuenca.sources.tables import RawTables
 
 
@@ -259,3 +261,20 @@ def brecha_precio_5km(spark: SparkSession, base: str) -> DataFrame:
 
 def liderazgo_precios_bandera(spark: SparkSession, base: str) -> DataFrame:
     return prices.liderazgo_precios_bandera(_history(spark, base))
+
+
+def quiebres_precio_mensual(spark: SparkSession, base: str) -> DataFrame:
+    return panels.quiebres_precio_mensual(_history(spark, base))
+
+
+def dim_estacion(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """The stations, published as a table in ``warehouse``."""
+    root = f"{warehouse or default_warehouse(spark, base)}/dims/dim_estacion.parquet"
+    publish.publish(dims.dim_estacion(RawTables(spark, base)("precios_surtidor"), _history(spark, base)), root)
+    return publish.read_published(spark, root)
+
+
+def empresas_nombres_parecidos(spark: SparkSession, base: str) -> DataFrame:
+    raw = RawTables(spark, base)
+    tables = [raw(t).select("empresa") for t in ["produccion_petroleo_empresa", "precios_surtidor", "precios_historicos_raw"]]
+    return dims.empresas_nombres_parecidos(tables[0].union(tables[1]).union(tables[2]))

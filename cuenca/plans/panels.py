@@ -9,10 +9,13 @@ aggregates, keyed by series.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuenca.functions.expressions import month_from_parts, title_case
+from cuenca.operators.breaks import least_penalty, level_shifts
 from cuenca.operators.streaks import streak_variation
 from cuenca.operators.timeseries import period_change, range_position, rebase
 from cuenca.plans.dims import fold_province, jurisdiction_names
@@ -128,7 +131,7 @@ def precio_vigente_provincia(raw_prices: DataFrame, catalogue: DataFrame) -> Dat
     station = ["idempresa", "latitud", "longitud"]
     series = [*station, "idproducto", "idtipohorario"]
     latest = F.max(F.struct("fecha_vigencia", "precio"))
-    by_spelling = (raw_prices.dropna(subset=["latitud", "longitud", "precio", "fecha_vigencia"])
+    by_spelling = (raw_prices.where("latitud is not null and longitud is not null and precio is not null and fecha_vigencia is not null")
                    .groupBy("provincia", *series).agg(latest.alias("_last")))
     placed = (by_spelling.withColumn("_fold", fold_province(F.col("provincia"))).drop("provincia")
               .join(F.broadcast(jurisdiction_names(catalogue)), "_fold", "left"))
@@ -169,3 +172,25 @@ def approx_distinct_stations_month(raw_hist: DataFrame, rsd: float = 0.01) -> Da
     return (kept.groupBy(month_from_parts("anio", "mes").alias("periodo"))
             .agg(F.count(F.lit(1)).alias("n_reportes"),
                  F.approx_count_distinct("idempresa", rsd).cast("bigint").alias("estaciones_aprox")))
+
+
+def quiebres_precio_mensual(raw_hist: DataFrame) -> DataFrame:
+    """Months in which the median price of a province and product began to rise faster or slower.
+
+    A series has one value a month, so each fits in a task with room to spare.
+    """
+    monthly = (trusted_reports(raw_hist).where("mes between 1 and 12 and precio > 0 and not isnan(precio) and precio < double('infinity')")
+               .groupBy(title_case("provincia").alias("provincia"), "idproducto", month_from_parts("anio", "mes").alias("periodo"))
+               .agg(F.median("precio").alias("mediana")))
+    return monthly.groupBy("provincia", "idproducto").applyInArrow(
+        _rate_shifts, "provincia string, idproducto long, periodo date, tasa_anterior double, tasa_nueva double")
+
+
+def _rate_shifts(series: pa.Table) -> pa.Table:
+    series = series.sort_by("periodo")
+    months = series["periodo"].to_numpy().astype("datetime64[M]")
+    rates = np.diff(np.log(series["mediana"].to_numpy())) / np.diff(months).astype(int)
+    cuts = level_shifts(rates, least_penalty(rates)) if len(rates) else []
+    means = [run.mean() for run in np.split(rates, cuts)] if cuts else [0.0]
+    found = series.select(["provincia", "idproducto", "periodo"]).take(pa.array([c + 1 for c in cuts], pa.int64()))
+    return found.append_column("tasa_anterior", pa.array(means[:-1], pa.float64())).append_column("tasa_nueva", pa.array(means[1:], pa.float64()))

@@ -56,7 +56,7 @@ def traslado_brent_surtidor(raw_hist: DataFrame, raw_brent: DataFrame) -> DataFr
     brent = as_of_join(days, stg_brent(raw_brent).withColumnRenamed("fecha", "brent_fecha"), "dia", "brent_fecha")
     priced = (reports.withColumn("dia", F.to_date("fecha_vigencia")).join(broadcast_if_small(brent), "dia")
               .select(*SERIES, "fecha_vigencia", F.struct("precio", "brent_fecha", "precio_usd_barril").alias("ahora")))
-    compared = carry_last(priced, "ahora", [F.asc("fecha_vigencia")], "antes", SERIES, F.year("fecha_vigencia"))
+    compared = carry_last(priced, "ahora", "fecha_vigencia", "antes", SERIES)
     change = lambda c: F.try_divide(F.col(f"ahora.{c}") - F.col(f"antes.{c}"), F.col(f"antes.{c}"))
     return compared.select(*SERIES, "fecha_vigencia", "ahora.*", change("precio").alias("variacion_precio"),
                            change("precio_usd_barril").alias("variacion_brent"))
@@ -120,7 +120,7 @@ def liderazgo_precios_bandera(raw_hist: DataFrame) -> DataFrame:
                     F.col("empresabandera").alias("bandera"), *SERIES, "fecha_vigencia", "precio"))
     series = ["pueblo", "bandera", *SERIES]
     times = kept.groupBy(*series, "fecha_vigencia").agg(F.max("precio").alias("precio"))
-    moves = (carry_last(times, "precio", [F.asc("fecha_vigencia")], "antes", series, F.year("fecha_vigencia"))
+    moves = (carry_last(times, "precio", "fecha_vigencia", "antes", series)
              .where("precio != antes")
              .groupBy("pueblo", "idproducto", "bandera", (F.col("precio") > F.col("antes")).alias("sube"), "fecha_vigencia")
              .agg(F.count("*").alias("n")))
@@ -128,15 +128,14 @@ def liderazgo_precios_bandera(raw_hist: DataFrame) -> DataFrame:
     market = F.struct("pueblo", "idproducto").alias("mercado")
     present = kept.select(market, "bandera").distinct()
     pairs = present.join(present.withColumnRenamed("bandera", "bandera_seguidora"), "mercado").where("bandera != bandera_seguidora")
-    asked = pairs.join(moves.select(market, "bandera", "sube", "fecha_vigencia", "n"), ["mercado", "bandera"], "left")
+    asked = pairs.join(moves.select(market, "bandera", "sube", "fecha_vigencia", "n"), ["mercado", "bandera"])
     answers = moves.select(market, F.col("bandera").alias("bandera_seguidora"), "sube", F.col("fecha_vigencia").alias("siguiente"))
-    moved = asked.where("n is not null")
-    followed = as_of_join(moved, answers, "fecha_vigencia", "siguiente", ["mercado", "bandera_seguidora", "sube"], after=True)
+    followed = as_of_join(asked, answers, "fecha_vigencia", "siguiente", ["mercado", "bandera_seguidora", "sube"], after=True)
     hours = F.timestamp_diff("MICROSECOND", F.col("fecha_vigencia"), F.col("siguiente")) / 3.6e9
-    followed = followed.withColumn("horas", F.when(hours <= FOLLOWING_HOURS, hours))
-    still = asked.where("n is null").withColumn("n", F.lit(0).cast("long")).withColumn("horas", F.lit(None).cast("double"))
-    columns = [F.col("mercado.idproducto").alias("idproducto"), "bandera", "bandera_seguidora", "n", "horas"]
-    return (followed.select(*columns).unionByName(still.select(*columns))
+    pair = [F.col("mercado.idproducto").alias("idproducto"), "bandera", "bandera_seguidora"]
+    # Brands that never moved have a row too.
+    counted = pairs.select(*pair, F.lit(0).cast("long").alias("n"), F.lit(None).cast("double").alias("horas"))
+    return (followed.select(*pair, "n", F.when(hours <= FOLLOWING_HOURS, hours).alias("horas")).unionByName(counted)
             .groupBy("idproducto", "bandera", "bandera_seguidora")
             .agg(F.sum("n").alias("n_cambios"), F.coalesce(F.sum(F.when(F.col("horas").isNotNull(), F.col("n"))), F.lit(0)).alias("n_seguidos"),
                  (F.sum(F.col("horas") * F.col("n")) / F.sum(F.when(F.col("horas").isNotNull(), F.col("n")))).alias("horas_promedio")))
