@@ -185,6 +185,8 @@ def call_record(call_id: str, name: str | None, arguments: str | None, result: s
             problem = misfit(value, tools[name]) if name in tools else "the tool is unknown"
         except (ValueError, RecursionError):
             value, problem = arguments, "arguments are not JSON"
+    # Half a surrogate pair, which JSON can name, is no text; it is shown as it was escaped.
+    problem = problem and problem.encode("utf-8", "backslashreplace").decode("utf-8")
     return problem, canonical({"id": call_id, "name": name, "arguments": value, "result": result})
 
 
