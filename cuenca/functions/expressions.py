@@ -73,11 +73,6 @@ def round_half_away(c: str | Column, scale: int = 2) -> Column:
     return F.round(_col(c), scale)
 
 
-def safe_divide(num: str | Column, den: str | Column) -> Column:
-    """num / den, NULL when den is 0 or either side is NULL."""
-    return F.try_divide(_col(num), _col(den))
-
-
 def _canonical(field: T.StructField) -> Column:
     c = F.col(field.name)
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuenca.operators.asof import as_of_join, carry_last
-from cuenca.operators.joins import broadcast_if_small
+from cuenca.operators.joins import attach_scalars, broadcast_if_small
 from cuenca.plans.panels import SERIES, trusted_reports
 from cuenca.plans.staging import stg_brent
 
@@ -35,9 +35,9 @@ def precio_en_vigor_diario(raw_hist: DataFrame) -> DataFrame:
                .agg(F.sum(F.col("precio") - F.coalesce("antes", F.lit(0.0))).alias("cambio"),
                     F.count_if(F.col("antes").isNull()).alias("nuevas")))
     # Days without reports change nothing, but have a row.
-    until = changes.agg(F.max("fecha")).scalar()
-    days = changes.groupBy("idproducto").agg(F.min("fecha").alias("desde")).select(
-        "idproducto", F.explode(F.sequence("desde", until)).alias("fecha"), F.lit(0.0).alias("cambio"), F.lit(0).alias("nuevas"))
+    spans = attach_scalars(changes.groupBy("idproducto").agg(F.min("fecha").alias("desde")), changes.agg(F.max("fecha").alias("hasta")))
+    days = spans.select(
+        "idproducto", F.explode(F.sequence("desde", "hasta")).alias("fecha"), F.lit(0.0).alias("cambio"), F.lit(0).alias("nuevas"))
     running = Window.partitionBy("idproducto").orderBy("fecha")
     return (changes.unionByName(days).groupBy("idproducto", "fecha").agg(F.sum("cambio").alias("cambio"), F.sum("nuevas").alias("nuevas"))
             .withColumn("n_series", F.sum("nuevas").over(running))

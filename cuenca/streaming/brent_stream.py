@@ -38,7 +38,7 @@ def monthly_state(daily: DataFrame) -> DataFrame:
 def mart_from_state(state: DataFrame) -> DataFrame:
     df = state.select("periodo", (F.col("suma") / F.col("dias")).alias("precio_promedio_usd_barril"))
     df = period_change(df, "periodo", "precio_promedio_usd_barril")
-    return flag_latest(df, "periodo", "es_ultimo_periodo").select(*COLUMNS)
+    return flag_latest(df, "periodo", "es_ultimo_periodo", one_per_time=True).select(*COLUMNS)
 
 
 def start(spark: SparkSession, source: str, sink: str, checkpoint: str,

@@ -131,6 +131,10 @@ def process_batch(state: IngestState, lines: DataFrame, key: str, flush: bool =
 
     if batches:
         landed = state.read("landing", batches).drop("lote").dropDuplicates(["archivo", "nro_linea"])
+        landed = landed.join(broadcast_if_small(due), "archivo", "left_semi")
+        # Lines that arrived twice can hide gaps, so only distinct ones decide.
+        whole = landed.groupBy("archivo").agg(F.count("*").alias("n"), F.max("nro_linea").alias("ultima")).where("n = ultima")
+        due = whole.select("archivo")
         file_lines = landed.join(broadcast_if_small(due), "archivo", "left_semi")
         parsed = parse_landed(file_lines, FEED, PRECIOS_SURTIDOR)
         state.write("out", key, parsed.accepted_records().select(*OUTPUT_COLUMNS))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuenca.operators.asof import as_of_join
+from cuenca.operators.joins import attach_scalars
 from cuenca.plans import prices
 from cuenca.sources.schemas import PRECIOS_HISTORICOS, PRECIOS_SURTIDOR, struct_type
 
@@ -48,6 +49,11 @@ def test_as_of_join_equals_a_sorted_merge(spark, after, years):
     assert got.count() == 300
 
 
+def test_scalars_beside_every_row(spark):
+    one = spark.createDataFrame([(None, 7)], "a string, b long")
+    assert [tuple(r) for r in attach_scalars(spark.range(2), one).collect()] == [(0, None, 7), (1, None, 7)]
+
+
 def test_price_in_force_each_day(spark):
     rows = [dict(fecha_vigencia=at(1, 8), precio=100.0), dict(fecha_vigencia=at(1, 9), precio=110.0),
             dict(fecha_vigencia=at(1, 9), precio=90.0), dict(fecha_vigencia=at(4), precio=120.0),

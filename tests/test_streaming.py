@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cuenca.plans import ingest, marts, staging
 from cuenca.sources import publish
-from cuenca.sources.schemas import BRENT, LINEAS_CSV, struct_type
+from cuenca.sources.schemas import BRENT, LINEAS_CSV, PRECIOS_SURTIDOR, struct_type
 from cuenca.sources.tables import table_path
 from cuenca.streaming import brent_stream, ingest_stream
 from tests.conftest import data_dir
@@ -76,3 +76,14 @@ def test_brent_stream_of_a_published_table(spark, scratch):
         assert got.count() == want.count()
         total = F.round(F.sum("precio_promedio_usd_barril"), 6)
         assert got.agg(total).first() == want.agg(total).first()
+
+
+def test_repeated_lines_do_not_complete_a_file(spark, scratch):
+    """Made-up download of three lines whose second arrives last, after the third came twice."""
+    header = ",".join(c for c, _ in PRECIOS_SURTIDOR)
+    text = [header, "2024-01" + "," * (len(PRECIOS_SURTIDOR) - 1), "2024-02" + "," * (len(PRECIOS_SURTIDOR) - 1)]
+    for i, numbers in enumerate([[1, 3, 3], [2]]):
+        rows = [("precios_surtidor", "f", dt.datetime(2024, 1, 1), n, text[n - 1]) for n in numbers]
+        state = ingest_stream.IngestState(spark, f"{scratch}/state")
+        ingest_stream.process_batch(state, spark.createDataFrame(rows, struct_type(LINEAS_CSV)), ingest_stream.batch_key(i), flush=True)
+        assert state.output().count() == [0, 2][i]
