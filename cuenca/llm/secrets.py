@@ -10,6 +10,9 @@ a random string than in names and paths?  An ordinary token reaches a ratio of r
 with a probability of 1/r at most, so the ratio that keeps mistakes below an
 accepted share follows from the number of tokens, and a single random token among
 millions is found like one of many.
+
+Matches leave their text as rows, and sorted windows place them and find
+overlaps, so the work grows with the number of matches however many a text has.
 """
 
 from __future__ import annotations
@@ -17,60 +20,56 @@ from __future__ import annotations
 import math
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cuenca.llm.ordinary import CHARACTERS, half_bits
+from cuenca.llm.ordinary import CHARACTERS, pair_bits
 from cuenca.llm.storage import documents, staged
 
 # kind: pattern, group whose length counts, its least length.  Kinds are reported in this order.
 FORMS = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
-    "access": (r"AKIA[A-Z0-9]+", 0, 18),
-    "hex": (r"[0-9a-f]+", 0, 16),
+    "access": (r"AKIA[A-Z0-9]{14,}", 0, 18),
+    "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 # Tokens of each set of separators, and what they must contain.  A key in a path or behind a name is
 # thus tested on its own as well as with what surrounds it.
-TOKENS = [(r"[A-Za-z0-9]{20,}={0,2}", "[A-Za-z0-9]"), (r"[A-Za-z0-9+/]{20,}={0,2}", "[+/]"), (r"[A-Za-z0-9_-]{20,}={0,2}", "[_-]")]
+TOKENS = [(r"[A-Za-z0-9]{20,}={0,2}", "[A-Za-z]"), (r"[A-Za-z0-9+/]{20,}={0,2}", "[+/]"), (r"[A-Za-z0-9_-]{20,}={0,2}", "[_-]")]
 DIGITS, LOWER, UPPER = string.digits, string.ascii_lowercase, string.ascii_uppercase
 # Characters of each encoding, from the narrowest on.
-ENCODINGS = [DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER,
+ENCODINGS = [DIGITS + "abcdef", DIGITS + "ABCDEF", LOWER, UPPER, UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER, UPPER + LOWER,
              DIGITS + UPPER + LOWER, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_"]
 LEAST_PROBABILITY = 0.001  # of a random string to look as odd as a token that is still taken for one
 MOST_BITS = 200  # enough for any number of tokens
-KINDS_OF_CHARACTER = ("[a-z]", "[A-Z]", "[0-9]")
-
-
-def find_spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    """kind, start, end and token of each match, leftmost first and apart; positions in characters."""
-    texts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("counted"))
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,token:string>>")
-
-    def add(state: Column, x: Column) -> Column:
-        start = state["end"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["match"]), F.lit(0))
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["match"].alias("token"))
-        found = F.when(F.length(x["counted"]) >= least, F.array_append(state["found"], span)).otherwise(state["found"])
-        return F.struct(end.alias("end"), found.alias("found"))
-
-    spans = F.aggregate(texts, F.struct(F.lit(0).alias("end"), none.alias("found")), add, lambda s: s["found"])
-    return F.when(text.rlike(pattern if kind != "hex" else r"[0-9a-f]{16}"), spans).otherwise(none)
+SPAN = "struct<kind:string,start:int,end:int>"
 
 
-def random_looking(tokens: Column) -> Column:
-    """The spans that pass for random strings, with bits instead of token.
+def matches(text: Column, series: int, kind: str, pattern: str, group: int, least: int, part: str = "") -> Column:
+    """Every match of ``pattern``, leftmost first and apart, with its size and the gap before it, in characters.
 
-    bits is the binary logarithm, rounded down, of how many times likelier the
-    token is as a random string of its encoding than as an ordinary token.
+    token is null for matches that don't count; they still take up their place.
     """
-    costs = F.lit(half_bits())
-
-    def coded(t: Column) -> Column:
-        body = F.rtrim(t["token"], F.lit("="))
-        return t.withField("body", body).withField(
-            "alphabet", F.coalesce(*[F.when(F.translate(body, a, "") == "", F.lit(a)) for a in ENCODINGS]))
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
+    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+    zipped = F.arrays_zip(gaps.alias("gap"), found.alias("match"), counted.alias("counted"))
+    counts = lambda m: (F.length(m["counted"]) >= least) & m["match"].rlike(part)
+    placed = F.transform(zipped, lambda m: F.struct(
+        F.lit(series).alias("series"), F.lit(kind).alias("kind"), F.length(m["gap"]).alias("gap"),
+        F.length(m["match"]).alias("size"), F.when(counts(m), m["match"] if kind == "random" else F.lit("")).alias("token")))
+    return F.when(text.rlike(pattern), placed).otherwise(
+        F.array().cast("array<struct<series:int,kind:string,gap:int,size:int,token:string>>"))
+
+
+def random_bits(token: Column) -> Column:
+    """How many times likelier ``token`` is as a random string of its encoding than as an ordinary token.
+
+    The result is a binary logarithm, rounded down; null if the token has no
+    encoding or one of the three tests tells it from a random string.
+    """
+    costs = F.lit(pair_bits())
+    body = F.rtrim(token, F.lit("="))
+    coded = F.struct(body.alias("body"), F.coalesce(*[F.when(F.translate(body, a, "") == "", F.lit(a)) for a in ENCODINGS]).alias("alphabet"))
 
     def spelled(t: Column) -> Column:
         characters = F.split(t["body"], "")
@@ -83,8 +82,7 @@ def random_looking(tokens: Column) -> Column:
         n, k = t["n"], t["k"]
         squares = F.aggregate(t["uses"], F.lit(0.0), lambda s, u: s + u * u)
         uniform = (k * squares / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
-        pairs = F.zip_with(F.slice(t["at"], 1, F.size(t["at"]) - 1), F.slice(t["at"], 2, F.size(t["at"]) - 1),
-                           lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+        pairs = neighbours(t["at"])
         changes = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + ((p["a"] < k / 2) != (p["b"] < k / 2)).cast("int"))
         runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
         centre = (k - 1) / 2
@@ -99,15 +97,21 @@ def random_looking(tokens: Column) -> Column:
         return tail >= LEAST_PROBABILITY
 
     def weighed(t: Column) -> Column:
-        at = F.transform(F.split(t["body"], ""), lambda c: F.instr(F.lit(CHARACTERS), c) - 1)
-        pairs = F.zip_with(F.slice(at, 1, F.size(at) - 1), F.slice(at, 2, F.size(at) - 1), lambda a, b: a * len(CHARACTERS) + b)
-        ordinary = F.aggregate(pairs, F.lit(0), lambda s, p: s + F.get(costs, p)) / 2
-        bits = F.floor(ordinary - (t["n"] - 1) * F.log2(t["k"]))
-        return F.struct(t["kind"], t["start"], t["end"], F.least(bits, F.lit(MOST_BITS)).cast("int").alias("bits"))
+        # Names in capitals throughout spell like others, so they are weighed in lower case.
+        written = F.when(t["body"] == F.upper(t["body"]), F.lower(t["body"])).otherwise(t["body"])
+        at = F.transform(F.split(written, ""), lambda c: F.instr(F.lit(CHARACTERS), c) - 1)
+        ordinary = F.aggregate(neighbours(at), F.lit(0.0), lambda s, p: s + F.get(costs, p["a"] * len(CHARACTERS) + p["b"]))
+        return F.least(F.floor(ordinary - (t["n"] - 1) * F.log2(t["k"])), F.lit(MOST_BITS)).cast("int")
+
+    # Each step is a function over an array of one token, so that it is worked out once however often it is used.
+    known = F.filter(F.array(coded), lambda t: t["alphabet"].isNotNull())
+    return F.get(F.transform(F.filter(F.transform(F.transform(known, spelled), tested), likely), weighed), F.lit(0))
+
 
-    mixed = lambda t: sum(t["token"].rlike(k).cast("int") for k in KINDS_OF_CHARACTER) >= 2
-    known = F.filter(F.transform(F.filter(tokens, mixed), coded), lambda t: t["alphabet"].isNotNull())
-    return F.transform(F.filter(F.transform(F.transform(known, spelled), tested), likely), weighed)
+def neighbours(values: Column) -> Column:
+    """Every two values in a row, as a and b."""
+    count = F.size(values) - 1
+    return F.zip_with(F.slice(values, 1, count), F.slice(values, 2, count), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mistaken: float = 0.1) -> DataFrame:
@@ -115,50 +119,65 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Positions count characters and ends are exclusive.  Kinds are those of
     FORMS and random, for tokens that only their randomness gives away and that
-    overlap no other span.  A null or empty text has no secrets; an empty table
-    gives an empty one; repeated rows are reported each; other columns are ignored.
+    overlap no other span; long numbers are never taken for one.  A null or
+    empty text has no secrets, a very long one is read whole; an empty table
+    gives an empty one; repeated rows are reported each; other columns are
+    ignored.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    formed = F.concat(*[find_spans(text, kind, *form) for kind, form in FORMS.items()])
-    tokens = F.concat(*[F.filter(find_spans(text, "random", pattern, 0, 20), lambda t: t["token"].rlike(part))
-                        for pattern, part in TOKENS])
-    apart = F.filter("tokens", lambda t: ~F.exists("formed", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    found = docs.select(F.col(id_col).alias("id"), formed.alias("formed"), tokens.alias("tokens"))
-    found = staged(found.select("id", F.transform("formed", lambda s: s.dropFields("token")).alias("formed"),
-                                F.size(apart).alias("tested"), random_looking(apart).alias("tokens")))
-
-    least = least_bits(found, mistaken)
-    random = without_overlaps(F.filter("tokens", lambda t: t["bits"] >= least))
-    order = {kind: i for i, kind in enumerate([*FORMS, "random"])}
-    ranks = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
-    spans = F.array_sort(F.transform(F.concat("formed", random),
-                                     lambda s: F.struct(s["start"].alias("start"), ranks[s["kind"]].alias("rank"),
-                                                        s["end"].alias("end"), s["kind"].alias("kind"))))
-    return found.select(F.col("id").alias(id_col), F.transform(
-        spans, lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("secrets"))
-
-
-def without_overlaps(tokens: Column) -> Column:
-    """Of tokens that overlap, the one with the most bits."""
-    ranked = F.array_sort(F.transform(tokens, lambda t: F.struct(
-        (-t["bits"]).alias("rank"), t["start"].alias("start"), t["end"].alias("end"), t["kind"].alias("kind"))))
-    spans = F.transform(ranked, lambda t: F.struct(t["kind"], t["start"], t["end"]))
+    searched = [(kind, *form) for kind, form in FORMS.items()] + [("random", pattern, 0, 20, part) for pattern, part in TOKENS]
+    found = staged(docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
+                               F.concat(*[matches(text, i, *search) for i, search in enumerate(searched)]).alias("matches")))
+
+    placed = found.select("id", "row", F.posexplode_outer("matches").alias("pos", "match")).select("id", "row", "pos", "match.*")
+    end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("row", "series").orderBy("pos")).cast("int")
+    placed = placed.repartition("row").withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
+    formed = (F.col("kind") != "random") & F.col("token").isNotNull()
+    # Of the spans that begin before a token's last character, one that ends behind its first overlaps it.
+    reach = F.max(F.when(formed, F.col("end"))).over(
+        Window.partitionBy("row").orderBy(F.when(formed, F.col("start")).otherwise(F.col("end") - 1)))
+    apart = (F.col("kind") == "random") & (F.coalesce("reach", F.lit(0)) <= F.col("start")) & F.col("token").isNotNull()
+    span = F.struct("kind", "start", "end")
+    spans = staged(placed.withColumn("reach", reach).select(
+        "id", "row", F.when(formed, span).alias("formed"), F.when(apart, span).alias("token"),
+        F.when(apart, F.xxhash64("token")).alias("distinct"),
+        F.when(apart, random_bits(F.col("token"))).alias("bits")))
+
+    random = without_overlaps(spans.where(F.col("bits") >= least_bits(spans, mistaken)).select("row", "token.*", "bits"))
+    both = spans.select("id", "row", F.col("formed").alias("span")).unionByName(random, allowMissingColumns=True)
+    order = F.create_map(*[F.lit(x) for i, kind in enumerate([*FORMS, "random"]) for x in (kind, i)])
+    ranked = F.struct(F.col("span.start"), order[F.col("span.kind")].alias("rank"), F.col("span.end"), F.col("span.kind"))
+    return both.groupBy("row").agg(F.first("id", ignorenulls=True).alias(id_col), F.array_sort(F.collect_list(
+        F.when(F.col("span").isNotNull(), ranked))).alias("spans")).select(
+        id_col, F.transform("spans", lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("secrets"))
+
+
+def without_overlaps(tokens: DataFrame) -> DataFrame:
+    """row and span of ``tokens``; of those that overlap, the ones with the most bits."""
+    by_start = Window.partitionBy("row").orderBy("start", "end", "bits")
+    reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    cluster = F.sum((F.col("start") >= F.coalesce("reach", F.lit(0))).cast("int")).over(by_start.rowsBetween(Window.unboundedPreceding, 0))
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("bits")).alias("rank"), "start", "end", "kind")))
     overlap = lambda chosen, t: F.exists(chosen, lambda c: (c["start"] < t["end"]) & (t["start"] < c["end"]))
-    return F.aggregate(spans, F.array().cast("array<struct<kind:string,start:int,end:int>>"),
-                       lambda chosen, t: F.when(overlap(chosen, t), chosen).otherwise(F.array_append(chosen, t)))
+    chosen = F.aggregate("ranked", F.array().cast(f"array<{SPAN}>"), lambda chosen, t: F.when(overlap(chosen, t), chosen).otherwise(
+        F.array_append(chosen, F.struct(t["kind"], t["start"], t["end"]))))
+    return (tokens.withColumn("reach", reach).withColumn("cluster", cluster).groupBy("row", "cluster").agg(ranked.alias("ranked"))
+            .select("row", F.explode(chosen).alias("span")))
 
 
-def least_bits(found: DataFrame, mistaken: float) -> int:
+def least_bits(spans: DataFrame, mistaken: float) -> int:
     """The fewest bits from which tokens are reported, so that at most the share ``mistaken`` of them is ordinary.
 
-    ``found`` has tested, the number of tokens in each text, and tokens, those that look random.
+    ``spans`` has distinct, the token's hash or null where there is none, and
+    bits, null for tokens that don't look random.  A token counts once however
+    often it occurs, or one unlucky name in many places would pass for many keys.
     """
-    tested = found.agg(F.sum("tested")).first()[0] or 0
-    counts = found.select(F.explode("tokens.bits").alias("bits")).where("bits > 0").groupBy("bits").count().collect()
-    least, reported = MOST_BITS + 1, 0
-    for bits, count in sorted(counts, reverse=True):  # MOST_BITS rows at most
+    counts = (spans.where("distinct is not null").groupBy("distinct").agg(F.first("bits").alias("bits"))
+              .groupBy(F.greatest("bits", F.lit(0)).alias("bits")).count().collect())  # a row for each number of bits
+    tested, least, reported = sum(count for _, count in counts), MOST_BITS + 1, 0
+    for bits, count in sorted(counts, reverse=True):
         reported += count
-        if 2.0 ** bits * reported * mistaken >= tested:
+        if bits > 0 and 2.0 ** bits * reported * mistaken >= tested:
             least = bits
     return least
 
