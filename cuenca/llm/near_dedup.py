@@ -61,8 +61,9 @@ def link_similar(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: f
     white space and compared with A-Z in lower case.  n_links counts the other
     documents linked directly, component_id is the smallest id reachable by
     links and kept marks the document that has it.  Null and empty texts link
-    with nothing.  Ids must be unique whole numbers for kept to mark one row; it
-    is null where the id is.  An empty table gives an empty one; other columns
+    with nothing.  Repeated rows count as copies of one document, and kept marks
+    each of them alike; different texts need different ids, which are whole
+    numbers.  kept is null where the id is.  An empty table gives an empty one; other columns
     are ignored.
     """
     spark = docs.sparkSession
@@ -70,8 +71,8 @@ def link_similar(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: f
     signed = staged(source.mapInArrow(_signer(n, prefix_length(similarity, recall)),
                                       "id long, words binary, n_bytes long, keys array<long>"))
     texts = staged(signed.groupBy("words").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n_bytes").alias("n_bytes"),
-        F.first("keys").alias("keys")))
+        F.min("id").alias("id"), F.when(F.size(F.first("keys")) > 0, F.count("*")).otherwise(1).alias("copies"),
+        F.first("n_bytes").alias("n_bytes"), F.first("keys").alias("keys")))
     groups = staged(_shared_prefixes(texts))
     member_bytes = groups.select("id", "tiles").join(texts, "id").agg(F.sum(F.col("n_bytes") * F.col("tiles"))).first()[0]
     parts = parts_for(spark, member_bytes or 0, PART_BYTES)
@@ -163,6 +164,9 @@ def _comparer(similarity: float):
 
 def _linked(rows: pa.Table, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Links and smallest reachable id of each text in one tile that has any."""
+    # A row that the table repeats brings its text along more than once; its copies are counted already.
+    once = {key: i for i, key in enumerate(zip(rows["id"].to_pylist(), rows["grams"].to_pylist()))}
+    rows = rows.take(list(once.values())) if len(once) < len(rows) else rows
     ids, copies, chunk = (rows[c].to_numpy() for c in ("id", "copies", "chunk"))
     sets = [np.frombuffer(g, np.uint64) for g in rows["grams"].to_pylist()]
     sizes = np.array([len(s) for s in sets])

@@ -95,6 +95,15 @@ def test_similar_texts(docs, monkeypatch, tile):
     assert near_dedup.without_near_copies(docs).count() == len(set(label.values()))
 
 
+def test_repeated_rows_of_similar_texts(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (1, text), (2, text + " more"), (3, text + " end"), (4, None), (4, ""), (None, ""), (None, None)]
+    got = near_dedup.link_similar(spark.createDataFrame([(*r, None, 0) for r in rows], SCHEMA).repartition(3)).collect()
+    assert sorted((r.doc_id or 0, r.n_links, r.component_id) for r in got if r.doc_id) == [
+        (1, 3, 1), (1, 3, 1), (2, 3, 1), (3, 3, 1), (4, 0, 4), (4, 0, 4)]
+    assert [(r.n_links, r.kept) for r in got if r.doc_id is None] == [(0, None)] * 2
+
+
 @pytest.mark.parametrize("tile", [16384, 20])
 def test_close_vectors(spark, monkeypatch, tile):
     monkeypatch.setattr(vector_dedup, "TILE_VECTORS", tile)
