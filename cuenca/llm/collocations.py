@@ -27,13 +27,14 @@ from cuenca.llm.tokens import Words, hashed, split_words
 
 GAPS, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 UNKNOWN = "und"                      # the language of texts that state none
-BATCH_BYTES = 4 << 20
-HASHES_AT_ONCE = 3 << 20             # held by a task before it sends them on
+BATCH_BYTES = 1 << 20
+HASHES_AT_ONCE = 2 << 20             # held by a task before it sends them on
 KEY_BITS = 32                        # of a hash within its part
 # Bits of the filter: one for every 32 bytes of text, at least and at most so many.  Once the largest
 # filter, of 256 MB, is full, it lets rare phrases pass to the exact count, which drops them.
 FEWEST_BITS, MOST_BITS = 20, 31
 MOST_PART_BITS = 16
+SHARES = 64                          # of a language's phrases, ranked by different tasks
 
 
 def phrases(words: Words, languages: np.ndarray, longest: int,
@@ -92,7 +93,13 @@ def frequent_bits(texts: DataFrame, longest: int, least: int, size: int) -> np.n
     shift = np.uint64(64 - part_bits - KEY_BITS)
 
     def send(hashes: list[np.ndarray]) -> pa.RecordBatch:
-        distinct, counts = np.unique(np.concatenate(hashes) >> shift, return_counts=True)
+        # In place, because these are the largest arrays that a task holds.
+        keys = np.concatenate(hashes)
+        hashes.clear()
+        keys >>= shift
+        keys.sort()
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        distinct, counts = keys[first], np.diff(first, append=len(keys))
         part = (distinct >> np.uint64(KEY_BITS)).astype(np.int64)
         edges = np.searchsorted(part, np.arange((1 << part_bits) + 1))
         rows = [(p, distinct[a:b].astype(np.uint32).tobytes(), counts[a:b].astype(np.uint32).tobytes())
@@ -132,7 +139,8 @@ def frequent_bits(texts: DataFrame, longest: int, least: int, size: int) -> np.n
 
     parts = texts.mapInArrow(deal, "part int, keys binary, counts binary").groupBy("part").applyInArrow(summary, "part int, bits binary")
     whole = np.zeros((1 << part_bits, 1 << slot_bits - part_bits - 3), np.uint8)
-    for row in parts.toLocalIterator():
+    # An iterator runs its partitions one after the other, so the summaries are made before it.
+    for row in staged(parts).toLocalIterator():
         whole[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return whole.ravel()
 
@@ -147,7 +155,7 @@ def count_phrases(texts: DataFrame, longest: int, least: int) -> DataFrame:
         frequent_bits(texts, longest, least, text_bytes(texts, "text")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", BATCH_BYTES):
+        for batch in small_batches(batches, "text", 2 * BATCH_BYTES):
             words = split_words(batch.column("text"), GAPS, BREAKS)
             languages = batch.column("lang").dictionary_encode()
             language = languages.indices.to_numpy()[words.text]
@@ -211,8 +219,10 @@ def mine_collocations(docs: DataFrame, longest: int = 4, least: int = 30, within
     held = candidates.select("lang", F.explode(F.array_compact(F.array(*[F.when(f, i) for f, i in zip(fits, inner)]))).alias("phrase"), "a")
     covered = held.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     order = [F.desc("cut.score"), F.desc("a"), F.asc("phrase")]
-    return (lowest.join(covered, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < within * F.col("a"), F.lit(True)))
-            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
+    best = lambda rows, *group: rows.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= top)
+    kept = lowest.join(covered, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < within * F.col("a"), F.lit(True)))
+    # The best of a language are among the best of its shares, so no task sorts a whole language.
+    return (best(best(kept.withColumn("share", F.pmod(F.hash("phrase"), F.lit(SHARES))), "lang", "share"), "lang")
             .join(totals, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score"))
 

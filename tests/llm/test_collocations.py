@@ -64,3 +64,22 @@ def test_summaries_keep_what_is_frequent():
 
 def test_empty_table(spark):
     assert mine_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_parts_are_summarised_together(spark):
+    texts = spark.createDataFrame(corpus(), SCHEMA).selectExpr("coalesce(lang, 'und') as lang", "text")
+    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        spark.sparkContext.setJobGroup("phrase filter", "")
+        collocations.frequent_bits(texts, 4, 8, 10_000)
+        tracker = spark.sparkContext.statusTracker()
+        stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("phrase filter") for s in tracker.getJobInfo(j).stageIds]
+        assert len(tracker.getJobIdsForGroup("phrase filter")) < 32
+        assert 32 in [s.numTasks for s in stages if s and s.numCompletedTasks == s.numTasks]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
