@@ -17,16 +17,20 @@ _PART, _LEFT, _RIGHT, _TIME = "_asof_part", "_asof_left", "_asof_right", "_asof_
 
 
 def carry_last(df: DataFrame, value: str, time: str, out: str, by: Sequence[str] = (), chunk: Callable[[Column], Column] = F.year,
-               ties: Sequence[Column] = (), descending: bool = False) -> DataFrame:
+               ties: Sequence[Column] = (), descending: bool = False, greatest: bool = False) -> DataFrame:
     """Add ``out``: the last non-NULL ``value`` among the earlier rows of the same series, or later ones if ``descending``.
 
     Rows are ordered by ``time``, then by ``ties``.  NULL members of ``by`` are
     equal.  Times must not be NULL; ``chunk`` must not decrease with time.  If
-    ``df`` has no other columns than those named, it is shuffled once.
+    ``df`` has no other columns than those named, it is shuffled once.  With
+    ``greatest`` it must have no others; rows of a series at one time then become
+    one, with the greatest value.
     """
     series = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
     others = [c for c in df.columns if c not in by]
     rows = df.select(F.struct(series.alias("series"), chunk(F.col(time)).alias("chunk")).alias(_PART), *others)
+    if greatest:
+        rows = rows.repartition(_PART).groupBy(_PART, time).agg(F.max(value).alias(value))
     towards, last_by = (F.desc, F.min_by) if descending else (F.asc, F.max_by)
     local = Window.partitionBy(_PART).orderBy(towards(time), *ties).rowsBetween(Window.unboundedPreceding, -1)
     near = rows.withColumn("_near", F.last(value, ignorenulls=True).over(local))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +17,8 @@ from cuenca.plans.staging import stg_brent
 EARTH_KM = 6371.0
 # A brand follows another one if it moves within this time.
 FOLLOWING_HOURS = 168
+# Changes of a town are compared in blocks of so many days.
+BLOCK_DAYS = 182
 
 
 def is_finite(c: str) -> Column:
@@ -110,32 +116,73 @@ def _km_apart(other: Column) -> Column:
 def liderazgo_precios_bandera(raw_hist: DataFrame) -> DataFrame:
     """How often a brand's price changes are followed by another brand in the same town, and how fast.
 
-    Each change looks up the next change of every other brand there, in the same
-    direction, so the work grows with the changes and not with their pairs.
+    Changes are dealt out by town, product, direction and block of days, and each
+    block also gets the changes of the week after it.  There one pass from the last
+    change to the first knows the next change of every brand, so changes are never
+    copied for each brand that could follow.
     """
     fold = lambda c: F.upper(F.trim(c))
     kept = (trusted_reports(raw_hist).where(is_finite("precio") & F.col("fecha_vigencia").isNotNull() & F.col("provincia").isNotNull()
                                             & F.col("localidad").isNotNull() & F.col("empresabandera").isNotNull())
             .select(F.struct(fold("provincia").alias("provincia"), fold("localidad").alias("localidad")).alias("pueblo"),
                     F.col("empresabandera").alias("bandera"), *SERIES, "fecha_vigencia", "precio"))
-    series = ["pueblo", "bandera", *SERIES]
-    times = kept.groupBy(*series, "fecha_vigencia").agg(F.max("precio").alias("precio"))
-    moves = (carry_last(times, "precio", "fecha_vigencia", "antes", series)
-             .where("precio != antes")
-             .groupBy("pueblo", "idproducto", "bandera", (F.col("precio") > F.col("antes")).alias("sube"), "fecha_vigencia")
-             .agg(F.count("*").alias("n")))
+    moves = carry_last(kept, "precio", "fecha_vigencia", "antes", ["pueblo", "bandera", *SERIES], greatest=True).where("precio != antes")
 
+    block = lambda days_before: F.floor((F.unix_date(F.to_date("fecha_vigencia")) - days_before) / BLOCK_DAYS)
     market = F.struct("pueblo", "idproducto").alias("mercado")
+    dealt = (moves.withColumn("bloque", F.explode(F.array_distinct(F.array(block(0), block(FOLLOWING_HOURS // 24)))))
+             .select(F.struct(market, (F.col("precio") > F.col("antes")).alias("sube"), "bloque").alias("parte"), "bandera", "fecha_vigencia")
+             .repartition("parte"))
+    own = (block(0) == F.col("parte.bloque")).alias("propio")
+    backwards = Window.partitionBy("parte").orderBy(F.desc("fecha_vigencia"))
+    followed = (dealt.select((F.row_number().over(backwards) == 1).alias("primero"), F.col("parte.mercado.idproducto").alias("idproducto"),
+                             "bandera", "fecha_vigencia", own)
+                .mapInArrow(_first_followers, "idproducto long, bandera string, bandera_seguidora string, n_seguidos long, horas double"))
+
+    changes = dealt.groupBy("parte", "bandera").agg(F.count_if(own).alias("n")).groupBy(F.col("parte.mercado").alias("mercado"), "bandera").agg(
+        F.sum("n").alias("n"))
     present = kept.select(market, "bandera").distinct()
     pairs = present.join(present.withColumnRenamed("bandera", "bandera_seguidora"), "mercado").where("bandera != bandera_seguidora")
-    asked = pairs.join(moves.select(market, "bandera", "sube", "fecha_vigencia", "n"), ["mercado", "bandera"])
-    answers = moves.select(market, F.col("bandera").alias("bandera_seguidora"), "sube", F.col("fecha_vigencia").alias("siguiente"))
-    followed = as_of_join(asked, answers, "fecha_vigencia", "siguiente", ["mercado", "bandera_seguidora", "sube"], after=True)
-    hours = F.timestamp_diff("MICROSECOND", F.col("fecha_vigencia"), F.col("siguiente")) / 3.6e9
-    pair = [F.col("mercado.idproducto").alias("idproducto"), "bandera", "bandera_seguidora"]
     # Brands that never moved have a row too.
-    counted = pairs.select(*pair, F.lit(0).cast("long").alias("n"), F.lit(None).cast("double").alias("horas"))
-    return (followed.select(*pair, "n", F.when(hours <= FOLLOWING_HOURS, hours).alias("horas")).unionByName(counted)
-            .groupBy("idproducto", "bandera", "bandera_seguidora")
-            .agg(F.sum("n").alias("n_cambios"), F.coalesce(F.sum(F.when(F.col("horas").isNotNull(), F.col("n"))), F.lit(0)).alias("n_seguidos"),
-                 (F.sum(F.col("horas") * F.col("n")) / F.sum(F.when(F.col("horas").isNotNull(), F.col("n")))).alias("horas_promedio")))
+    counted = pairs.join(changes, ["mercado", "bandera"], "left").select(
+        "mercado.idproducto", "bandera", "bandera_seguidora", F.coalesce("n", F.lit(0)).alias("n_cambios"))
+    return (counted.unionByName(followed, allowMissingColumns=True).groupBy("idproducto", "bandera", "bandera_seguidora")
+            .agg(F.sum("n_cambios").alias("n_cambios"), F.coalesce(F.sum("n_seguidos"), F.lit(0)).alias("n_seguidos"),
+                 F.try_divide(F.sum("horas"), F.sum("n_seguidos")).alias("horas_promedio")))
+
+
+def _first_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count, per product and pair of brands, the changes that the second brand follows in time, and add up the hours.
+
+    Rows come part by part (``primero`` marks the first of each), the latest change
+    first.  Only rows that are ``propio`` ask for followers.
+    """
+    known = None                     # of the part that the last batch ended in: the rows that later ones may need
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([batch] if known is None else [known, batch]).combine_chunks()
+        brands = rows["bandera"].combine_chunks().dictionary_encode()
+        products = rows["idproducto"].combine_chunks().dictionary_encode(null_encoding="encode")
+        brand, names = brands.indices.to_numpy(), brands.dictionary
+        product = products.indices.to_numpy().astype(np.int64)
+        time = rows["fecha_vigencia"].cast(pa.int64()).to_numpy()
+        starts, asks = (rows[c].to_numpy(zero_copy_only=False) for c in ("primero", "propio"))
+
+        at = np.arange(len(rows))
+        part = np.maximum.accumulate(np.where(starts, at, 0))
+        # A change at the same time does not follow, so each row looks at those before its time's first row.
+        first = np.maximum.accumulate(np.where(starts | (time != np.roll(time, 1)), at, 0))
+        needed = []
+        for follower in range(len(names)):
+            last = np.concatenate([[-1], np.maximum.accumulate(np.where(brand == follower, at, -1))])
+            next_one = last[first]
+            needed += [i for i in (last[-1], next_one[-1]) if i >= part[-1]]
+            found = np.flatnonzero(asks & (brand != follower) & (next_one >= part))
+            wait = time[next_one[found]] - time[found]
+            found, wait = found[wait <= FOLLOWING_HOURS * 3_600_000_000], wait[wait <= FOLLOWING_HOURS * 3_600_000_000]
+            pair, same, n = np.unique(product[found] * len(names) + brand[found], return_inverse=True, return_counts=True)
+            yield pa.record_batch({
+                "idproducto": products.dictionary.take(pa.array(pair // len(names))), "bandera": names.take(pa.array(pair % len(names))),
+                "bandera_seguidora": names.take(pa.array(np.full(len(pair), follower))), "n_seguidos": pa.array(n, pa.int64()),
+                "horas": pa.array(np.bincount(same, wait / 3.6e9, len(pair)), pa.float64())})
+        known = rows.take(pa.array(np.unique(needed)))
+        known = known.set_column(known.column_names.index("propio"), "propio", pa.array(np.zeros(len(known), bool))).combine_chunks().to_batches()[0]

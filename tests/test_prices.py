@@ -132,3 +132,31 @@ def test_pairs_of_brands_by_plain_reading(spark):
         found = [h for h in hours if h is not None]
         row = got[a, b]
         assert (row.n_cambios, row.n_seguidos) == (len(hours), len(found)) and math.isclose(row.horas_promedio, sum(found) / len(found))
+
+
+def random_moves(n_brands, n, town=lambda brand: "T"):
+    dice = random.Random(n)
+    return [dict(provincia="P", localidad=town(brand), empresabandera=f"brand {brand}", idempresa=brand, precio=dice.random(),
+                 fecha_vigencia=dt.datetime(2023, 12, 20) + dt.timedelta(hours=dice.randrange(3000))) for brand in range(n_brands) for _ in range(n)]
+
+
+def test_followers_across_batches(spark):
+    raw = history(spark, random_moves(4, 300))
+    rows = lambda: sorted((*r[:5], round(r[5], 6)) for r in prices.liderazgo_precios_bandera(raw).collect())
+    whole, name = rows(), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "3")
+        assert rows() == whole and len(whole) == 12 and all(r[4] > 0 for r in whole)
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_changes_are_not_shuffled_for_each_brand(spark):
+    def shuffled(town):
+        files = lambda: {f.getName(): f.length() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles())}
+        before = files()
+        prices.liderazgo_precios_bandera(history(spark, random_moves(12, 400, town))).collect()
+        return sum(size for name, size in files().items() if name not in before)
+    assert shuffled(lambda brand: "T") < 2 * shuffled(lambda brand: f"T{brand}")
