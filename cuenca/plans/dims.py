@@ -80,15 +80,17 @@ def dim_estacion(raw_prices: DataFrame, raw_hist: DataFrame) -> DataFrame:
     A station is a firm's id at exact coordinates.  Each text is its latest known
     one, whatever the others were at that time.
     """
-    texts = ["empresa", "empresabandera", "direccion", "localidad", "provincia"]
+    station, texts = ["idempresa", "latitud", "longitud"], ["empresa", "empresabandera", "direccion", "localidad", "provincia"]
     seen = lambda raw, on_board: raw.where("latitud is not null and longitud is not null").select(
-        "idempresa", "latitud", "longitud", "fecha_vigencia", *texts[:-1], title_case("provincia").alias("provincia"), F.lit(on_board).alias("en_tablero"))
+        *station, "fecha_vigencia", *texts, F.lit(on_board).alias("en_tablero"))
+    # A station repeats its texts in most reports.  Times alone are summarised by hashing; the greatest texts need sorted rows.
+    spans = (seen(raw_prices, True).unionByName(seen(raw_hist.where(in_year_range()), False)).groupBy(*station, *texts)
+             .agg(F.min("fecha_vigencia").alias("desde"), F.max("fecha_vigencia").alias("hasta"), F.max("en_tablero").alias("en_tablero"))
+             .withColumn("provincia", title_case("provincia")))
     # A struct is compared field by field, and NULL comes first.
-    latest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct("fecha_vigencia", c)))[c].alias("bandera" if c == "empresabandera" else c)
-    return (seen(raw_prices, True).unionByName(seen(raw_hist.where(in_year_range()), False))
-            .groupBy("idempresa", "latitud", "longitud")
-            .agg(*[latest(c) for c in texts], F.min("fecha_vigencia").alias("primera_vigencia"),
-                 F.max("fecha_vigencia").alias("ultima_vigencia"), F.max("en_tablero").alias("en_tablero")))
+    latest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct("hasta", c)))[c].alias("bandera" if c == "empresabandera" else c)
+    return spans.groupBy(*station).agg(*[latest(c) for c in texts], F.min("desde").alias("primera_vigencia"),
+                                       F.max("hasta").alias("ultima_vigencia"), F.max("en_tablero").alias("en_tablero"))
 
 
 def fold_firm(c: Column) -> Column:

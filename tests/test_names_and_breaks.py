@@ -5,6 +5,7 @@ import datetime as dt
 import itertools
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -81,6 +82,11 @@ def test_latest_known_text_of_a_station(spark):
                    (1, -38.5, -68.0, None, None, None, None, None, at(1), at(1), False)}
 
 
+def test_reports_are_not_sorted_to_find_stations(spark, capsys):
+    dims.dim_estacion(table(spark, PRECIOS_SURTIDOR, []), history(spark, [dict(idempresa=1, latitud=-38.0, longitud=-68.0)])).explain()
+    assert re.findall(r"(\w+)Aggregate", capsys.readouterr().out)[-1] == "Hash"
+
+
 def test_freshness_of_feeds(spark):
     files = {("precio_brent", 1): ["﻿observation_date,DCOILBRENTEU\r", "2024-01-02,70\r", "2024-01-05,.\r", ""],
              ("precio_brent", 3): ["observation_date,DCOILBRENTEU", "2024-02-02,70,1"],
